@@ -20,11 +20,12 @@ def merge(
 ) -> DataFrame:
     """Join on same-named keys; clashing non-key names get ``suffixes`` (left, right).
 
-    Keys appear once, taken from the left side (from the right for rows only it has).
-    With ``null_safe`` a null key matches a null key, as in data-frame merges; set it
-    to False to keep null keys out of the join. Spark chooses the physical join
-    (broadcast for a side that its size estimate shows to be small, else sort-merge),
-    and adaptive execution splits skewed key partitions.
+    Output columns are the left table's columns in their order (keys in place), then the
+    right table's non-key columns. Keys come from the left side (from the right for rows
+    only it has). With ``null_safe`` a null key matches a null key, as in data-frame
+    merges; set it to False to keep null keys out of the join. Spark chooses the
+    physical join (broadcast for a side that its size estimate shows to be small, else
+    sort-merge), and adaptive execution splits skewed key partitions.
     """
     on = [on] if isinstance(on, str) else list(on)
     lcols = [c for c in left.columns if c not in on]
@@ -40,11 +41,12 @@ def merge(
         for i in range(len(on))
     ]
     j = L.join(R, reduce(lambda a, b: a & b, conds), how)
-    keys = [
-        (F.coalesce(F.col(f"__lk{i}"), F.col(f"__rk{i}")) if how in ("right", "outer", "full") else F.col(f"__lk{i}")).alias(k)
+    keys = {
+        k: (F.coalesce(F.col(f"__lk{i}"), F.col(f"__rk{i}")) if how in ("right", "outer", "full") else F.col(f"__lk{i}")).alias(k)
         for i, k in enumerate(on)
-    ]
-    return j.select(*keys, *[F.col(lname[c]) for c in lcols], *[F.col(rname[c]) for c in rcols])
+    }
+    out = [keys[c] if c in keys else F.col(lname[c]) for c in left.columns]
+    return j.select(*out, *[F.col(rname[c]) for c in rcols])
 
 
 def merge_chain(tables, on, how: str = "inner", suffixes=("_x", "_y"), null_safe: bool = True) -> DataFrame:

@@ -146,22 +146,16 @@ def classification_report(df: DataFrame, label: str, pred: str, group_cols=None)
     return classes.unionByName(acc).unionByName(macro).unionByName(weighted)
 
 
-def _bucket_of(c: Column, bounds: list[float]) -> Column:
-    """Number of ``bounds`` (sorted, distinct) that are <= c, as a balanced comparison tree."""
+def with_score_bucket(per_score: DataFrame, score: str, buckets: int, out: str = "b") -> DataFrame:
+    """Add the score's bucket: boundaries are sketch quantiles of the (distinct) scores, and
+    Spark ML's ``Bucketizer`` finds each row's bucket by binary search."""
+    from pyspark.ml.feature import Bucketizer
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def _score_buckets(per_score: DataFrame, score: str, buckets: int) -> Column:
     qs = approx_quantiles(per_score, [score], [i / buckets for i in range(1, buckets)], rank_error=0.5 / buckets)
-    bounds = sorted({v for v in qs[score] if v is not None})
-    return _bucket_of(F.col(score), bounds)
+    bounds = sorted({float(v) for v in qs[score] if v is not None})
+    splits = [float("-inf"), *bounds, float("inf")]
+    b = Bucketizer(splits=splits, inputCol=score, outputCol=out, handleInvalid="keep")
+    return b.transform(per_score).withColumn(out, F.col(out).cast("int"))
 
 
 def roc_auc(df: DataFrame, label: str, score: str, group_cols=None, buckets: int = 256) -> DataFrame:
@@ -177,7 +171,7 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols=None, buckets: int
     per_score = rows.groupBy(*g, q(score).alias("s")).agg(
         F.count(F.when(q(label) == 1, 1)).alias("pos"), F.count(F.when(q(label) == 0, 1)).alias("neg")
     )
-    per_score = per_score.withColumn("b", _score_buckets(per_score, "s", buckets))
+    per_score = with_score_bucket(per_score, "s", buckets)
     per_bucket = per_score.groupBy(*g, "b").agg(F.sum("neg").alias("bneg"))
     before_bucket = per_bucket.withColumn(
         "neg_before_b",
@@ -211,7 +205,7 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, group_cols=None, max_e
     per_score = rows.groupBy(*g, q(score).alias("s")).agg(
         F.count(F.when(q(label) == 1, 1)).alias("pos"), F.count(F.when(q(label) == 0, 1)).alias("neg")
     )
-    hist = per_score.withColumn("b", _score_buckets(per_score, "s", buckets)).groupBy(*g, "b").agg(
+    hist = with_score_bucket(per_score, "s", buckets).groupBy(*g, "b").agg(
         F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg")
     )
     hist = hist.withColumn(
