@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.session import ship_code
+
 TRAIN_BLOCK_ROWS = 4_000
 QUERY_BLOCK_ROWS = 1_000
 _CHUNK = 64
@@ -60,6 +62,7 @@ def knn_join(
     Returns (query_id, train_id, rank, distance); ranks run 1..k by distance, ties to the
     smaller training id. If k exceeds the training rows, all are returned.
     """
+    ship_code()
     n_train = train.count()
     n_query = query.count()
     T = max(1, math.ceil(n_train / train_block_rows))

@@ -46,3 +46,21 @@ def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_code() -> None:
+    """Send this package's Python kernels to executors by value.
+
+    Grouped-map and iterator UDFs run library functions in executor Python processes;
+    registering the package with the serializer makes them work whether or not the
+    package is installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    import cohortlab
+
+    if not getattr(cohortlab, "_shipped", False):
+        cloudpickle.register_pickle_by_value(sys.modules["cohortlab"])
+        cohortlab._shipped = True
