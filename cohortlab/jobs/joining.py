@@ -69,3 +69,18 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cohort(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """One split of the three sources joined on patient, centre and outcome."""
     return build(spark, data_dir, split)
+
+
+def cohort_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per centre after cleaning and joining the three sources, with the centre's
+    outcome rate and the means of its imputed clinical measurements."""
+    s = cleaned_sources(spark, data_dir)
+    j = join_composite(s["clinical"], s["ct"], s["pet"]).filter(F.col("CenterID").isNotNull())
+    return j.groupBy(F.col("CenterID").alias("center")).agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.avg(F.col("Outcome").cast("double")).alias("outcome_rate"),
+        F.avg("Age").alias("mean_age"),
+        F.avg("Weight").alias("mean_weight"),
+        F.avg("Performance_status").alias("mean_performance_status"),
+        F.avg("Tobacco").alias("tobacco_rate"),
+    ).orderBy("center")
