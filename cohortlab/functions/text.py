@@ -66,13 +66,14 @@ def title_case(c: Column | str, tokens=MISSING_TOKENS) -> Column:
 
     Digits and punctuation are kept, so ``center-5``, ``CENTER-5 `` and a tab-led
     ``Center-5`` all give ``Center-5``. Null and missing tokens give null.
+
+    ``initcap`` only starts words after spaces, so a space is inserted after every
+    non-letter, the text is title-cased, and exactly those inserted spaces are removed.
     """
     raw = _c(c).cast("string")
     t = strip_text(raw)
-    runs = F.regexp_extract_all(t, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
-    cased = F.array_join(
-        F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r)), ""
-    )
+    spaced = F.regexp_replace(t, r"([^\p{L}])", "$1 ")
+    cased = F.regexp_replace(F.initcap(spaced), r"([^\p{L}]) ", "$1")
     toks = list(tokens)
     return F.when(raw.isNull() | raw.isin(toks) | t.isin(toks), F.lit(None).cast("string")).otherwise(cased)
 

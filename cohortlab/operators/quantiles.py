@@ -6,8 +6,10 @@ aggregate is exact but merges every distinct value of a column into one buffer,
 does not survive very large tables. Here each needed rank is found by selection
 instead:
 
-1. one aggregate counts the values of every column;
-2. while a rank's candidate window holds more than ``max_window`` values, a
+1. one aggregate counts the values of every column; a column with at most
+   ``max_window`` values is finished by Spark's exact ``percentile`` in one more
+   aggregate, whose buffer is then bounded;
+2. for larger columns, while a rank's candidate window holds more than ``max_window`` values, a
    ``percentile_approx`` sketch brackets the rank and one counting pass gives the
    number of values below the bracket and inside it (each pass shrinks the window by
    about ``accuracy / 4``);
@@ -146,7 +148,14 @@ def exact_quantiles(
             pos = (n - 1) * p
             for r in {math.floor(pos), math.ceil(pos)}:
                 targets.setdefault((c, r), _Target(c, r, inside=n))
-    pending = list(targets.values())
+    small = [c for c in columns if 0 < counts[c] <= max_window]
+    if small:
+        parr = F.array(*[F.lit(float(p)) for p in probs])
+        row = df.agg(*[F.percentile(valid_number(df, c), parr).alias(f"s{i}") for i, c in enumerate(small)]).first()
+        direct = {c: [float(v) for v in row[f"s{i}"]] for i, c in enumerate(small)}
+    else:
+        direct = {}
+    pending = [t for t in targets.values() if t.column not in direct]
     rounds = 0
     while True:
         big = [t for t in pending if not t.done and t.inside > max_window]
@@ -166,6 +175,9 @@ def exact_quantiles(
         _select(df, rest)
     out: dict[str, list[float | None]] = {}
     for c in columns:
+        if c in direct:
+            out[c] = direct[c]
+            continue
         n = counts[c]
         vals = []
         for p in probs:
