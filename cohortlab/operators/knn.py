@@ -22,6 +22,7 @@ from cohortlab.session import ship_code
 TRAIN_BLOCK_ROWS = 4_000
 QUERY_BLOCK_ROWS = 1_000
 _CHUNK = 64
+DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does not break ties
 
 
 def _local_topk(q_ids, q_x, t_ids, t_x, k):
@@ -35,9 +36,9 @@ def _local_topk(q_ids, q_x, t_ids, t_x, k):
     for s in range(0, len(q_ids), _CHUNK):
         qx = q_x[s:s + _CHUNK]
         diff = qx[:, None, :] - t_x[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
+        dist = np.round(np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)), DIST_DECIMALS)
         for i in range(len(qx)):
-            row = d2[i]
+            row = dist[i]
             kth = np.partition(row, kk - 1)[kk - 1]
             cand = np.nonzero(row <= kth)[0]  # ids ascending, since t_ids is sorted
             sel = cand[np.argsort(row[cand], kind="stable")][:kk]
@@ -59,8 +60,8 @@ def knn_join(
 ) -> DataFrame:
     """For each query row, its k nearest training rows by exact Euclidean distance.
 
-    Returns (query_id, train_id, rank, distance); ranks run 1..k by distance, ties to the
-    smaller training id. If k exceeds the training rows, all are returned.
+    Returns (query_id, train_id, rank, distance); ranks run 1..k by distance (rounded to
+    ``DIST_DECIMALS`` places), ties to the smaller training id. If k exceeds the training rows, all are returned.
     """
     ship_code()
     n_train = train.count()
@@ -78,23 +79,23 @@ def knn_join(
 
     def block(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(tpdf) == 0:
-            return pd.DataFrame({"qid": [], "tid": [], "d2": []})
+            return pd.DataFrame({"qid": [], "tid": [], "d": []})
         qx = np.stack(qpdf["qx"].to_numpy()).astype(np.float64)
         tx = np.stack(tpdf["tx"].to_numpy()).astype(np.float64)
         a, b, c = _local_topk(qpdf["qid"].to_numpy(), qx, tpdf["tid"].to_numpy(), tx, k)
         return pd.DataFrame({"qid": np.asarray(a, dtype=np.int64), "tid": np.asarray(b, dtype=np.int64),
-                             "d2": np.asarray(c, dtype=np.float64)})
+                             "d": np.asarray(c, dtype=np.float64)})
 
     cand = (
         qy.groupBy("qb", "tb")
         .cogroup(t.groupBy("qb", "tb"))
-        .applyInPandas(block, schema="qid long, tid long, d2 double")
+        .applyInPandas(block, schema="qid long, tid long, d double")
     )
-    w = Window.partitionBy("qid").orderBy("d2", "tid")
+    w = Window.partitionBy("qid").orderBy("d", "tid")
     ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(
         F.col("qid").alias("query_id"), F.col("tid").alias("train_id"), F.col("rank").cast("int").alias("rank"),
-        F.sqrt("d2").alias("distance"),
+        F.col("d").alias("distance"),
     )
 
 
