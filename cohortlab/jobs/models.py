@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.encode import LabelCodes
-from cohortlab.operators.knn import distance_weighted_vote, knn_join as neighbours, majority_vote, vote_shares
+from cohortlab.operators.knn import knn_join as neighbours, neighbour_votes
 from cohortlab.operators.mlp import NetSpec, eval_table, fit_network, training_table
 from cohortlab.operators.pca import top_features
 from cohortlab.plans import models as P
@@ -35,32 +35,33 @@ def knn_join(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
     return neighbours(train, test, k, "id", "id")
 
 
-def _labels(train, codes):
-    return train.select(F.col("id").alias("train_id"), codes.code_of("Class").alias("code"), F.col("Class").alias("label"))
+def _coded_neighbours(spark, data_dir, k):
+    train, test, codes = _knn_inputs(spark, data_dir)
+    coded = train.withColumn("code", codes.code_of("Class"))
+    return neighbours(coded, test, k, "id", "id", label="code"), codes
 
 
 def knn_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority class code of each test sample's 5 nearest training samples."""
-    train, test, codes = _knn_inputs(spark, data_dir)
-    nb = neighbours(train, test, 5, "id", "id")
-    v = majority_vote(nb, _labels(train, codes).select("train_id", "code"))
-    return v.select(F.col("query_id").alias("sample_id"), F.col("pred").cast("int").alias("pred"), "votes")
+    nb, codes = _coded_neighbours(spark, data_dir, 5)
+    v = neighbour_votes(nb, len(codes.labels), "uniform")
+    return v.select(F.col("query_id").alias("sample_id"), "pred", F.col("score").cast("int").alias("votes"))
 
 
 def knn_distance_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class code of each test sample by 1/d-weighted vote of its 7 nearest samples."""
-    train, test, codes = _knn_inputs(spark, data_dir)
-    nb = neighbours(train, test, 7, "id", "id")
-    v = distance_weighted_vote(nb, _labels(train, codes).select("train_id", "code"))
-    return v.select(F.col("query_id").alias("sample_id"), F.col("pred").cast("int").alias("pred"), "weight")
+    nb, codes = _coded_neighbours(spark, data_dir, 7)
+    v = neighbour_votes(nb, len(codes.labels), "distance")
+    return v.select(F.col("query_id").alias("sample_id"), "pred", F.col("score").alias("weight"))
 
 
 def knn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each class among each test sample's 5 nearest training samples."""
-    train, test, codes = _knn_inputs(spark, data_dir)
-    nb = neighbours(train, test, 5, "id", "id")
-    s = vote_shares(nb, _labels(train, codes).select("train_id", "label"), codes.labels, label="label")
-    return s.select(F.col("query_id").alias("sample_id"), "label", "share")
+    nb, codes = _coded_neighbours(spark, data_dir, 5)
+    v = neighbour_votes(nb, len(codes.labels), "uniform")
+    names = F.array(*[F.lit(c) for c in codes.labels])
+    return v.select(F.col("query_id").alias("sample_id"), F.posexplode("shares").alias("pos", "share")).select(
+        "sample_id", F.element_at(names, F.col("pos") + 1).alias("label"), "share")
 
 
 def knn_binary_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

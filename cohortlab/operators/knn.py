@@ -26,13 +26,16 @@ DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does no
 
 
 def _local_topk(q_ids, q_x, t_ids, t_x, k):
-    """Exact top-k (distance, then train id) of each query row against one training block."""
+    """Exact top-k (rounded distance, then train id) of each query row against one block.
+
+    Returns (query positions, train positions, distances) as index arrays into the inputs.
+    """
     out_q, out_t, out_d = [], [], []
     kk = min(k, len(t_ids))
     if kk == 0 or len(q_ids) == 0:
         return out_q, out_t, out_d
     order = np.argsort(t_ids, kind="stable")
-    t_ids, t_x = t_ids[order], t_x[order]
+    t_x = t_x[order]
     for s in range(0, len(q_ids), _CHUNK):
         qx = q_x[s:s + _CHUNK]
         diff = qx[:, None, :] - t_x[None, :, :]
@@ -40,10 +43,10 @@ def _local_topk(q_ids, q_x, t_ids, t_x, k):
         for i in range(len(qx)):
             row = dist[i]
             kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.nonzero(row <= kth)[0]  # ids ascending, since t_ids is sorted
+            cand = np.nonzero(row <= kth)[0]  # ids ascending, since the block is sorted by id
             sel = cand[np.argsort(row[cand], kind="stable")][:kk]
-            out_q.extend([q_ids[s + i]] * len(sel))
-            out_t.extend(t_ids[sel].tolist())
+            out_q.extend([s + i] * len(sel))
+            out_t.extend(order[sel].tolist())
             out_d.extend(row[sel].tolist())
     return out_q, out_t, out_d
 
@@ -55,20 +58,23 @@ def knn_join(
     train_id: str = "id",
     query_id: str = "id",
     features: str = "features",
+    label: str | None = None,
     train_block_rows: int = TRAIN_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
     """For each query row, its k nearest training rows by exact Euclidean distance.
 
-    Returns (query_id, train_id, rank, distance); ranks run 1..k by distance (rounded to
-    ``DIST_DECIMALS`` places), ties to the smaller training id. If k exceeds the training rows, all are returned.
+    Returns (query_id, train_id, rank, distance), plus the training row's ``label`` when
+    one is named; ranks run 1..k by distance (rounded to ``DIST_DECIMALS`` places), ties
+    to the smaller training id. If k exceeds the training rows, all are returned.
     """
     ship_code()
     n_train = train.count()
     n_query = query.count()
     T = max(1, math.ceil(n_train / train_block_rows))
     Q = max(1, math.ceil(n_query / query_block_rows))
-    t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).alias("tx"))
+    lab = F.col(label).cast("long") if label else F.lit(None).cast("long")
+    t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).alias("tx"), lab.alias("tl"))
     qy = query.select(F.col(query_id).cast("long").alias("qid"), F.col(features).alias("qx"))
     t = t.withColumn("tb", F.pmod(F.xxhash64(F.lit(7), "tid"), F.lit(T))).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(Q - 1)))
@@ -79,57 +85,59 @@ def knn_join(
 
     def block(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(tpdf) == 0:
-            return pd.DataFrame({"qid": [], "tid": [], "d": []})
+            return pd.DataFrame({"qid": [], "tid": [], "tl": [], "d": []})
         qx = np.stack(qpdf["qx"].to_numpy()).astype(np.float64)
         tx = np.stack(tpdf["tx"].to_numpy()).astype(np.float64)
-        a, b, c = _local_topk(qpdf["qid"].to_numpy(), qx, tpdf["tid"].to_numpy(), tx, k)
-        return pd.DataFrame({"qid": np.asarray(a, dtype=np.int64), "tid": np.asarray(b, dtype=np.int64),
+        tids = tpdf["tid"].to_numpy()
+        a, b, c = _local_topk(qpdf["qid"].to_numpy(), qx, tids, tx, k)
+        a, b = np.asarray(a, dtype=np.int64), np.asarray(b, dtype=np.int64)
+        return pd.DataFrame({"qid": qpdf["qid"].to_numpy()[a] if len(a) else np.zeros(0, np.int64),
+                             "tid": tids[b] if len(b) else np.zeros(0, np.int64),
+                             "tl": tpdf["tl"].to_numpy()[b] if len(b) else np.zeros(0),
                              "d": np.asarray(c, dtype=np.float64)})
 
     cand = (
         qy.groupBy("qb", "tb")
         .cogroup(t.groupBy("qb", "tb"))
-        .applyInPandas(block, schema="qid long, tid long, d double")
+        .applyInPandas(block, schema="qid long, tid long, tl long, d double")
     )
     w = Window.partitionBy("qid").orderBy("d", "tid")
     ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select(
-        F.col("qid").alias("query_id"), F.col("tid").alias("train_id"), F.col("rank").cast("int").alias("rank"),
-        F.col("d").alias("distance"),
-    )
-
+    cols = [F.col("qid").alias("query_id"), F.col("tid").alias("train_id"), F.col("rank").cast("int").alias("rank"),
+            F.col("d").alias("distance")]
+    if label:
+        cols.append(F.col("tl").alias("label"))
+    return ranked.select(*cols)
 
-def majority_vote(neighbours: DataFrame, train_labels: DataFrame, label: str = "code") -> DataFrame:
-    """Each neighbour votes once; most votes wins, ties to the smallest label.
-
-    ``train_labels`` has (train_id, label). Returns (query_id, pred, votes).
-    """
-    votes = neighbours.join(train_labels, "train_id").groupBy("query_id", label).agg(F.count(F.lit(1)).alias("votes"))
-    best = votes.groupBy("query_id").agg(F.min(F.struct((-F.col("votes")).alias("nv"), F.col(label).alias("lab"))).alias("b"))
-    return best.select("query_id", F.col("b.lab").alias("pred"), (-F.col("b.nv")).cast("int").alias("votes"))
 
+def neighbour_votes(neighbours: DataFrame, n_classes: int, weights: str = "uniform") -> DataFrame:
+    """Votes of each query's neighbours (which carry an integer ``label`` 0..K-1).
 
-def distance_weighted_vote(neighbours: DataFrame, train_labels: DataFrame, label: str = "code") -> DataFrame:
-    """Neighbours vote with weight 1/d; when any has d = 0 only those vote, weight 1 each.
-
-    Largest weight sum wins, ties to the smallest label. Returns (query_id, pred, weight).
+    Uniform: one vote each. Distance: weight 1/d, and when any neighbour has d = 0 only
+    those vote, weight 1 each. The largest total wins, ties to the smallest label. A
+    query has at most k neighbours, so its list is small. Returns (query_id, pred, score,
+    shares) where score is the winning total and shares[c] the vote share of class c
+    (uniform votes).
     """
-    nb = neighbours.join(train_labels, "train_id")
-    zero = nb.groupBy("query_id").agg(F.min("distance").alias("dmin"))
-    nb = nb.join(zero, "query_id")
-    wgt = F.when(F.col("dmin") == 0, F.when(F.col("distance") == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
-        1.0 / F.col("distance")
-    )
-    sums = nb.withColumn("w", wgt).filter(F.col("w") > 0).groupBy("query_id", label).agg(F.sum("w").alias("weight"))
-    best = sums.groupBy("query_id").agg(F.min(F.struct((-F.col("weight")).alias("nw"), F.col(label).alias("lab"))).alias("b"))
-    return best.select("query_id", F.col("b.lab").alias("pred"), (-F.col("b.nw")).alias("weight"))
-
-
-def vote_shares(neighbours: DataFrame, train_labels: DataFrame, classes, label: str = "label") -> DataFrame:
-    """Share of the neighbours of each query per class, all classes listed (absent ones 0)."""
-    votes = neighbours.join(train_labels, "train_id").groupBy("query_id", label).agg(F.count(F.lit(1)).alias("v"))
-    totals = neighbours.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"))
-    grid = totals.withColumn(label, F.explode(F.array(*[F.lit(c) for c in classes])))
-    return grid.join(votes, ["query_id", label], "left").select(
-        "query_id", label, (F.coalesce(F.col("v"), F.lit(0)) / F.col("n")).alias("share")
+    nb = neighbours.groupBy("query_id").agg(F.collect_list(F.struct("distance", "label")).alias("nb"))
+    classes = F.sequence(F.lit(0), F.lit(n_classes - 1))
+    has_zero = F.exists("nb", lambda x: x["distance"] == 0)
+    if weights == "uniform":
+        def total(c):
+            return F.aggregate("nb", F.lit(0.0), lambda acc, x: acc + F.when(x["label"] == c, 1.0).otherwise(0.0))
+    else:
+        def weight(x):
+            return F.when(has_zero, F.when(x["distance"] == 0, 1.0).otherwise(0.0)).otherwise(1.0 / x["distance"])
+
+        def total(c):
+            return F.aggregate("nb", F.lit(0.0), lambda acc, x: acc + F.when(x["label"] == c, weight(x)).otherwise(0.0))
+    counts = F.transform(classes, lambda c: F.aggregate("nb", F.lit(0.0), lambda acc, x: acc + F.when(x["label"] == c, 1.0).otherwise(0.0)))
+    totals = F.transform(classes, total)
+    best = F.array_max(F.col("_t"))
+    out = nb.select("query_id", totals.alias("_t"), counts.alias("_c"), F.size("nb").alias("_n"))
+    return out.select(
+        "query_id",
+        (F.array_position(F.col("_t"), best) - 1).cast("int").alias("pred"),
+        best.alias("score"),
+        F.transform("_c", lambda v: v / F.col("_n")).alias("shares"),
     )

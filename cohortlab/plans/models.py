@@ -12,7 +12,7 @@ from cohortlab.operators import metrics as M
 from cohortlab.operators.columns import numeric_columns, q
 from cohortlab.operators.encode import LabelCodes
 from cohortlab.operators.impute import MedianImputer
-from cohortlab.operators.knn import distance_weighted_vote, knn_join, majority_vote, vote_shares
+from cohortlab.operators.knn import knn_join, neighbour_votes
 from cohortlab.operators.mlp import NetSpec, eval_table, fit_network, training_table
 from cohortlab.operators.pca import PCAState, fit_pca
 from cohortlab.operators.scale import Standardizer
@@ -49,19 +49,18 @@ class KnnClassifier:
             raise RuntimeError("the classifier must be fitted before it predicts or is evaluated")
 
     def neighbours(self, query: DataFrame, id_col: str) -> DataFrame:
+        """(query_id, train_id, rank, distance, label code) of the k nearest training rows."""
         self._check()
         qy = query.select(q(id_col).cast("long").alias("id"), F.col(self.features).alias("features"))
-        return knn_join(self.train, qy, self.k, "id", "id", "features")
+        return knn_join(self.train, qy, self.k, "id", "id", "features", label="code")
 
     def predict(self, query: DataFrame, id_col: str) -> DataFrame:
-        """(query_id, pred code, pred label, prob of code 1)."""
-        nb = self.neighbours(query, id_col).persist()
-        labels = self.train.select(F.col("id").alias("train_id"), "code")
-        vote = majority_vote(nb, labels) if self.weights == "uniform" else distance_weighted_vote(nb, labels)
-        share = vote_shares(nb, labels, list(range(len(self.codes.labels))), label="code")
-        p1 = share.filter(F.col("code") == 1).select("query_id", F.col("share").alias("prob"))
-        return vote.join(p1, "query_id", "left").select(
-            "query_id", "pred", self.codes.label_of(F.col("pred")).alias("pred_label"), F.coalesce("prob", F.lit(0.0)).alias("prob")
+        """(query_id, pred code, pred label, score, prob of code 1, class shares)."""
+        votes = neighbour_votes(self.neighbours(query, id_col), len(self.codes.labels), self.weights)
+        prob = F.element_at("shares", 2) if len(self.codes.labels) > 1 else F.lit(0.0)
+        return votes.select(
+            "query_id", "pred", self.codes.label_of(F.col("pred")).alias("pred_label"), "score",
+            prob.alias("prob"), "shares",
         )
 
 
@@ -79,21 +78,27 @@ def knn_binary_outcome(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     feats = [c for c in feature_columns(cohort) if c in numeric_columns(cohort)]
     cohort = cohort.withColumn("_rid", F.xxhash64("PatientID", "intake_id", "scan_id_x", "scan_id_y"))
     parts = stratified_split(cohort, "Outcome", ["PatientID", "_rid"], 0.2, seed).persist()
+    cohort_counts = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
     train = parts.filter(F.col("part") == "train")
     test = parts.filter(F.col("part") == "test")
     imp = MedianImputer.fit(train, feats)
     sc = Standardizer.fit(imp.transform(train), feats)
     tr = imp.transform(train).select("_rid", "Outcome", sc.vector(feats).alias("features"))
-    te = imp.transform(test).select("_rid", "Outcome", sc.vector(feats).alias("features"))
+    te = imp.transform(test).select("_rid", "Outcome", sc.vector(feats).alias("features")).persist()
     model = KnnClassifier(k, "uniform").fit(tr, "_rid", "Outcome")
     pred = model.predict(te, "_rid").join(te.select(F.col("_rid").alias("query_id"), "Outcome"), "query_id")
     pred = pred.withColumn("y_pred", F.col("pred_label").cast("long")).persist()
-    acc = M.accuracy(pred, "Outcome", "y_pred").first()
-    f1 = M.binary_f1(pred, "Outcome", F.col("y_pred")).first()
+    stats = pred.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("y_pred") == F.col("Outcome")).cast("double")).alias("accuracy"),
+        *M.binary_counts(F.col("Outcome"), F.col("y_pred")),
+    ).first()
+    den = 2 * stats["tp"] + stats["fp"] + stats["fn"]
+    f1 = (2 * stats["tp"] / den) if den else 0.0
     auc = M.roc_auc(pred, "Outcome", "prob").first()
-    n_train = train.count()
+    n_train = cohort_counts["train"]
     summary = spark.createDataFrame(
-        [(n_train, acc["rows"], float(acc["accuracy"]), float(f1["f1"]), auc["auc"])],
+        [(n_train, stats["rows"], float(stats["accuracy"]), float(f1), auc["auc"] if auc else None)],
         "n_train bigint, n_test bigint, accuracy double, f1 double, roc_auc double",
     )
     rep = M.classification_report(pred.withColumn("t", F.col("Outcome").cast("string")).withColumn("p", F.col("y_pred").cast("string")), "t", "p")

@@ -55,10 +55,9 @@ def test_k_above_training_size(points, spark):
 
 def test_votes(points):
     tr, q, lab, train, query = points
-    nb = K.knn_join(train, query, 7)
-    labels = train.select(F.col("id").alias("train_id"), "code")
-    wv = {r["query_id"]: r for r in K.distance_weighted_vote(nb, labels).collect()}
-    mv = {r["query_id"]: r for r in K.majority_vote(K.knn_join(train, query, 5), labels).collect()}
+    nb = K.knn_join(train, query, 7, label="code")
+    wv = {r["query_id"]: r for r in K.neighbour_votes(nb, 3, "distance").collect()}
+    mv = {r["query_id"]: r for r in K.neighbour_votes(K.knn_join(train, query, 5, label="code"), 3).collect()}
     for qid, near in _brute(tr, q, 7).items():
         d0 = [i for i, d in near if d == 0]
         w = {}
@@ -72,7 +71,8 @@ def test_votes(points):
         for i, _ in near[:5]:
             votes[lab[i]] = votes.get(lab[i], 0) + 1
         top = max(votes.values())
-        assert mv[qid]["pred"] == min(c for c, v in votes.items() if v == top) and mv[qid]["votes"] == top
+        assert mv[qid]["pred"] == min(c for c, v in votes.items() if v == top) and mv[qid]["score"] == top
+        assert sum(mv[qid]["shares"]) == pytest.approx(1.0)
 
 
 def test_pca_matches_eigh(spark):
