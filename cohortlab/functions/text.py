@@ -21,8 +21,11 @@ READER_NA_TOKENS = (
 
 # Characters that Python's str.strip() removes: ASCII white space, the separators
 # U+001C..U+001F, NEL, NBSP and the Unicode space separators.
-_WS = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
-_STRIP_RE = f"^{_WS}+|{_WS}+$"
+WHITESPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent.
@@ -34,8 +37,11 @@ def _c(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Cast to text and remove leading and trailing white space; null stays null."""
-    return F.regexp_replace(_c(c).cast("string"), _STRIP_RE, "")
+    """Cast to text and remove leading and trailing white space; null stays null.
+
+    ``btrim`` with a fixed character set is a plain scan of both ends, with no regex.
+    """
+    return F.btrim(_c(c).cast("string"), F.lit(WHITESPACE))
 
 
 def null_tokens(c: Column | str, tokens=MISSING_TOKENS) -> Column:

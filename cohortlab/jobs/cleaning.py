@@ -166,7 +166,7 @@ def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         res.table.write.mode("overwrite").parquet(f"{out_dir}/{source}")
         rows.append((source, res.rows_in, res.duplicates_removed, res.outliers_removed, res.rows_out,
                      res.columns_out, res.missing_cells))
-        res.table.unpersist()
+        res.release()
     return _rows(spark, rows, "source string, rows_in bigint, duplicates_removed bigint, outliers_removed bigint, "
                               "rows_out bigint, columns_out int, missing_cells bigint")
 

@@ -29,9 +29,12 @@ class MedianImputer:
     rows: int = 0
 
     @classmethod
-    def fit(cls, df: DataFrame, columns) -> "MedianImputer":
+    def fit(cls, df: DataFrame, columns, counted: tuple[int, dict[str, int]] | None = None) -> "MedianImputer":
+        """Fit on ``df``; ``counted`` is an already computed ``missing_counts`` result
+        covering ``columns``, which saves its pass over the table."""
         columns = list(columns)
-        rows, missing = missing_counts(df, columns)
+        rows, missing = counted if counted is not None else missing_counts(df, columns)
+        missing = {c: missing[c] for c in columns}
         counts = {c: rows - missing[c] for c in columns}
         return cls(exact_medians(df, columns, counts=counts), missing, rows)
 

@@ -25,7 +25,6 @@ from cohortlab.functions.text import (
 )
 from cohortlab.operators.columns import (
     drop_empty_columns,
-    empty_columns,
     is_float_type,
     is_numeric_type,
     normalize_names,
@@ -171,8 +170,9 @@ def impute_by_source(df: DataFrame, spec: SourceSpec) -> tuple[DataFrame, Impute
     """
     zero = spec.present(df, spec.zero_fill)
     med_cols = median_fill_columns(df, spec)
-    imp = MedianImputer.fit(df, med_cols)
-    _, zero_missing = missing_counts(df, zero) if zero else (0, {})
+    counted = missing_counts(df, zero + [c for c in med_cols if c not in zero])
+    imp = MedianImputer.fit(df, med_cols, counted=counted)
+    zero_missing = counted[1]
     out = []
     for c in df.columns:
         if c in zero:
@@ -195,6 +195,12 @@ class CleanResult:
     columns_out: int
     missing_cells: int
     impute: ImputeReport
+    cached: DataFrame | None = None  # the persisted frame behind ``table``
+
+    def release(self) -> None:
+        """Drop the cached copy of the cleaned table."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def clean_source(df: DataFrame, spec: SourceSpec, persist: bool = True) -> CleanResult:
@@ -202,10 +208,11 @@ def clean_source(df: DataFrame, spec: SourceSpec, persist: bool = True) -> Clean
 
     Returns the cleaned table and an audit of what each step removed.
     """
-    repaired = repair(df, spec)
+    fixed = repair_rows(df, spec)
     if persist:
-        repaired = repaired.persist()
-    rows_in = repaired.count()
+        fixed = fixed.persist()
+    rows_in, raw_missing = missing_counts(fixed, fixed.columns)
+    repaired = fixed.drop(*[c for c in fixed.columns if raw_missing[c] == rows_in])
     deduped = keep_first(repaired, [spec.id_column], [spec.order_column])
     if persist:
         deduped = deduped.persist()
@@ -215,11 +222,15 @@ def clean_source(df: DataFrame, spec: SourceSpec, persist: bool = True) -> Clean
         cleaned, _ = remove_outliers(imputed, spec.present(imputed, spec.outlier_columns))
     else:
         cleaned = imputed
+    cached = cleaned.persist() if persist else None
     if persist:
-        cleaned = cleaned.persist()
-    dropped = empty_columns(cleaned)
-    cleaned = cleaned.drop(*dropped)
+        cleaned = cached
     rows_out, miss = missing_counts(cleaned, cleaned.columns)
+    cleaned = cleaned.drop(*[c for c in cleaned.columns if miss[c] == rows_out])
+    miss = {c: miss[c] for c in cleaned.columns}
+    if persist:
+        fixed.unpersist()  # the cleaned copy is cached now; the earlier stages are not read again
+        deduped.unpersist()
     return CleanResult(
         table=cleaned,
         rows_in=rows_in,
@@ -229,4 +240,5 @@ def clean_source(df: DataFrame, spec: SourceSpec, persist: bool = True) -> Clean
         columns_out=len(cleaned.columns),
         missing_cells=sum(miss.values()),
         impute=rep,
+        cached=cached,
     )

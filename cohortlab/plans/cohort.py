@@ -25,11 +25,18 @@ ID_PREFIXES = ("intake_id", "scan_id")
 LABEL = "Outcome"
 
 
-def clean_table(df: DataFrame, spec: clean.SourceSpec) -> DataFrame:
+def clean_table(df: DataFrame, spec: clean.SourceSpec, persist: bool = False) -> DataFrame:
     """Repair, keep the first row per patient, impute, and drop clinical IQR outliers (lazy
-    except for the fitted statistics)."""
+    except for the fitted statistics).
+
+    With ``persist`` the de-duplicated table is cached, so the statistic passes (missing
+    counts, medians, quartiles) and later readers share one scan and one shuffle; the
+    result is a projection and filter over that cache.
+    """
     rep = clean.repair(df, spec)
     dd = keep_first(rep, [spec.id_column], [spec.order_column])
+    if persist:
+        dd = dd.persist()
     imputed, _ = clean.impute_by_source(dd, spec)
     if spec.outlier_columns:
         imputed, _ = remove_outliers(imputed, spec.present(imputed, spec.outlier_columns))
@@ -40,8 +47,7 @@ def cleaned_sources(spark: SparkSession, data_dir: str, persist: bool = True) ->
     """The three sources, each cleaned end to end."""
     out = {}
     for source, table in SOURCE_TABLES.items():
-        t = clean_table(read_table(spark, data_dir, table), clean.SPECS[source])
-        out[source] = t.persist() if persist else t
+        out[source] = clean_table(read_table(spark, data_dir, table), clean.SPECS[source], persist)
     return out
 
 
