@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,14 @@ from pyspark.sql import types as T
 _NAME_WS = re.compile(r"^\s+|\s+$")
 
 
+@functools.lru_cache(maxsize=8192)
 def q(name: str) -> Column:
-    """Column reference that tolerates dots and spaces in the name."""
+    """Column reference that tolerates dots and spaces in the name.
+
+    A reference is an unresolved, immutable expression that belongs to no DataFrame, so
+    one object per name is reused: building it costs several JVM round trips, and wide
+    tables build thousands of expressions from the same names.
+    """
     return F.col("`" + name.replace("`", "``") + "`")
 
 
@@ -44,19 +51,24 @@ def select_by_type(df: DataFrame, numeric: bool = True, columns=None) -> DataFra
 
 def missing_cell(df: DataFrame, name: str) -> Column:
     """True where the cell is null, or NaN for floating columns."""
-    dt = df.schema[name].dataType
+    return _missing_cell(name, is_float_type(df.schema[name].dataType))
+
+
+@functools.lru_cache(maxsize=8192)
+def _missing_cell(name: str, floating: bool) -> Column:
     c = q(name)
-    if is_float_type(dt):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+    return (c.isNull() | F.isnan(c)) if floating else c.isNull()
 
 
 def valid_number(df: DataFrame, name: str) -> Column:
     """The cell as a double, null where it is null or NaN."""
+    return _valid_number(name, is_float_type(df.schema[name].dataType))
+
+
+@functools.lru_cache(maxsize=8192)
+def _valid_number(name: str, floating: bool) -> Column:
     c = q(name).cast("double")
-    if is_float_type(df.schema[name].dataType):
-        return F.when(~F.isnan(c), c)
-    return c
+    return F.when(~F.isnan(c), c) if floating else c
 
 
 def normalize_name(name: str) -> str:
