@@ -18,6 +18,7 @@ from cohortlab.operators.outliers import remove_outliers
 from cohortlab.operators.scale import Standardizer
 from cohortlab.operators.split import stratified_split
 from cohortlab.plans import clean
+from cohortlab.session import cut_lineage
 from cohortlab.sources.io import SOURCE_TABLES, check_split, load_split, read_table
 
 COMPOSITE_KEY = ["PatientID", "CenterID", "Outcome"]
@@ -25,18 +26,15 @@ ID_PREFIXES = ("intake_id", "scan_id")
 LABEL = "Outcome"
 
 
-def clean_table(df: DataFrame, spec: clean.SourceSpec, persist: bool = False) -> DataFrame:
+def clean_table(df: DataFrame, spec: clean.SourceSpec) -> DataFrame:
     """Repair, keep the first row per patient, impute, and drop clinical IQR outliers (lazy
-    except for the fitted statistics).
-
-    With ``persist`` the de-duplicated table is cached, so the statistic passes (missing
-    counts, medians, quartiles) and later readers share one scan and one shuffle; the
-    result is a projection and filter over that cache.
-    """
+    except for the fitted statistics)."""
     rep = clean.repair(df, spec)
-    dd = keep_first(rep, [spec.id_column], [spec.order_column])
-    if persist:
-        dd = dd.persist()
+    return clean_deduplicated(keep_first(rep, [spec.id_column], [spec.order_column]), spec)
+
+
+def clean_deduplicated(dd: DataFrame, spec: clean.SourceSpec) -> DataFrame:
+    """Impute a repaired, de-duplicated source and drop clinical IQR outliers."""
     imputed, _ = clean.impute_by_source(dd, spec)
     if spec.outlier_columns:
         imputed, _ = remove_outliers(imputed, spec.present(imputed, spec.outlier_columns))
@@ -44,10 +42,23 @@ def clean_table(df: DataFrame, spec: clean.SourceSpec, persist: bool = False) ->
 
 
 def cleaned_sources(spark: SparkSession, data_dir: str, persist: bool = True) -> dict[str, DataFrame]:
-    """The three sources, each cleaned end to end."""
+    """The three sources, each cleaned end to end.
+
+    With ``persist`` each cleaned table is written as a reliable checkpoint in the shared
+    checkpoint folder: the joins and models built on it are planned against a short plan,
+    and a lost executor reads the written table instead of redoing the cleaning.
+    """
     out = {}
     for source, table in SOURCE_TABLES.items():
-        out[source] = clean_table(read_table(spark, data_dir, table), clean.SPECS[source], persist)
+        raw = read_table(spark, data_dir, table)
+        spec = clean.SPECS[source]
+        if not persist:
+            out[source] = clean_table(raw, spec)
+            continue
+        rep = clean.repair(raw, spec)
+        dd = keep_first(rep, [spec.id_column], [spec.order_column]).persist()
+        out[source] = cut_lineage(clean_deduplicated(dd, spec), f"clean_{source}")
+        dd.unpersist()
     return out
 
 

@@ -17,6 +17,7 @@ from cohortlab.operators.mlp import NetSpec, eval_table, fit_network, training_t
 from cohortlab.operators.pca import PCAState, fit_pca
 from cohortlab.operators.scale import Standardizer
 from cohortlab.operators.split import random_split, stratified_split
+from cohortlab.session import cut_lineage
 from cohortlab.plans.cohort import cleaned_sources, encode_gender, feature_columns, join_composite, join_patient
 
 # --------------------------------------------------------------------------- kNN
@@ -77,7 +78,10 @@ def knn_binary_outcome(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     cohort = encode_gender(join_composite(s["clinical"], s["ct"], s["pet"]))
     feats = [c for c in feature_columns(cohort) if c in numeric_columns(cohort)]
     cohort = cohort.withColumn("_rid", F.xxhash64("PatientID", "intake_id", "scan_id_x", "scan_id_y"))
-    parts = stratified_split(cohort, "Outcome", ["PatientID", "_rid"], 0.2, seed).persist()
+    # The split cohort and the predictions are written as reliable checkpoints: later
+    # steps are planned against short plans, and a lost executor does not recompute the
+    # cleaning, joins and neighbour search behind them.
+    parts = cut_lineage(stratified_split(cohort, "Outcome", ["PatientID", "_rid"], 0.2, seed), "knn_split")
     cohort_counts = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
     train = parts.filter(F.col("part") == "train")
     test = parts.filter(F.col("part") == "test")
@@ -87,7 +91,7 @@ def knn_binary_outcome(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     te = imp.transform(test).select("_rid", "Outcome", sc.vector(feats).alias("features")).persist()
     model = KnnClassifier(k, "uniform").fit(tr, "_rid", "Outcome")
     pred = model.predict(te, "_rid").join(te.select(F.col("_rid").alias("query_id"), "Outcome"), "query_id")
-    pred = pred.withColumn("y_pred", F.col("pred_label").cast("long")).persist()
+    pred = cut_lineage(pred.withColumn("y_pred", F.col("pred_label").cast("long")), "knn_predictions")
     stats = pred.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("y_pred") == F.col("Outcome")).cast("double")).alias("accuracy"),
