@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.text import map_with_default
-from cohortlab.operators.columns import is_numeric_type, q
+from cohortlab.operators.columns import drop_empty_columns, is_numeric_type, q
 from cohortlab.operators.dedup import keep_first
 from cohortlab.operators.encode import OneHot
 from cohortlab.operators.impute import MedianImputer
@@ -179,14 +179,23 @@ def safe_merge_split(spark: SparkSession, data_dir: str, split: str) -> tuple[Da
 def safe_merge(raw: dict) -> tuple[DataFrame, list[str]]:
     """Sources ({clinical, ct, pet}) repaired and imputed, each de-duplicated on the
     composite key when all have it (else the patient id), then inner-joined; clinical
-    names are kept and clashing CT and PET names get ``_CT`` and ``_PT``."""
-    parts = {}
+    names are kept and clashing CT and PET names get ``_CT`` and ``_PT``.
+
+    Each repaired source is cached while its statistics (empty columns, missing counts,
+    medians) are fitted, and the merged table is written as a reliable checkpoint, after
+    which the caches are released.
+    """
+    parts, cached = {}, []
     for source in ("clinical", "ct", "pet"):
         spec = clean.SPECS[source]
-        parts[source], _ = clean.impute_by_source(clean.repair(raw[source], spec), spec)
+        fixed = clean.repair(raw[source], spec, drop_empty=False).persist()
+        cached.append(fixed)
+        parts[source], _ = clean.impute_by_source(drop_empty_columns(fixed), spec)
     keys = composite_keys(list(parts.values()))
     ded = {s: keep_first(t, keys, [clean.SPECS[s].order_column]) for s, t in parts.items()}
-    merged = join_safe(ded["clinical"], {"_CT": ded["ct"], "_PT": ded["pet"]}, keys)
+    merged = cut_lineage(join_safe(ded["clinical"], {"_CT": ded["ct"], "_PT": ded["pet"]}, keys), "safe_merge")
+    for t in cached:
+        t.unpersist()
     return merged, keys
 
 
