@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.session import ship_code
 
-TRAIN_BLOCK_ROWS = 4_000
-QUERY_BLOCK_ROWS = 1_000
-_CHUNK = 64
+# Every training row is copied once per query block and every query row once per
+# training block, so large blocks keep the shuffle small; a task compares one block pair
+# (64M distances at these sizes) in chunks of 32 query rows (tens of MB of differences).
+TRAIN_BLOCK_ROWS = 8_000
+QUERY_BLOCK_ROWS = 8_000
+_CHUNK = 32
 DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does not break ties
 
 
@@ -76,10 +79,11 @@ def knn_join(
     lab = F.col(label).cast("long") if label else F.lit(None).cast("long")
     t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).alias("tx"), lab.alias("tl"))
     qy = query.select(F.col(query_id).cast("long").alias("qid"), F.col(features).alias("qx"))
-    t = t.withColumn("tb", F.pmod(F.xxhash64(F.lit(7), "tid"), F.lit(T))).withColumn(
+    # Both sides carry the block keys as int, so equal keys hash to the same partition.
+    t = t.withColumn("tb", F.pmod(F.xxhash64(F.lit(7), "tid"), F.lit(T)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(Q - 1)))
     )
-    qy = qy.withColumn("qb", F.pmod(F.xxhash64(F.lit(11), "qid"), F.lit(Q))).withColumn(
+    qy = qy.withColumn("qb", F.pmod(F.xxhash64(F.lit(11), "qid"), F.lit(Q)).cast("int")).withColumn(
         "tb", F.explode(F.sequence(F.lit(0), F.lit(T - 1)))
     )
 

@@ -36,7 +36,7 @@ def _brute(tr, q, k):
     return out
 
 
-@pytest.mark.parametrize("blocks", [(10_000, 10_000), (17, 4)])
+@pytest.mark.parametrize("blocks", [(10_000, 10_000), (17, 4), (17, 10_000), (10_000, 4)])
 def test_knn_join_equals_brute_force(points, blocks):
     tr, q, _, train, query = points
     got = K.knn_join(train, query, 7, train_block_rows=blocks[0], query_block_rows=blocks[1]).collect()
@@ -152,3 +152,21 @@ def test_fedavg_matches_numpy(spark):
     assert np.allclose(w["values"], (arr * n[:, None]).sum(0) / n.sum()) and w["total_n"] == 100
     eq = df.withColumn("n", F.lit(5))
     assert np.allclose(fedavg(eq, weighted=True).first()["values"], fedavg(eq, weighted=False).first()["values"])
+
+
+@pytest.mark.parametrize("blocks", [(17, 10_000), (10_000, 4), (17, 4)])
+def test_knn_join_block_pairs_meet_across_partitions(spark, points, blocks):
+    # Without adaptive coalescing every block key keeps its own shuffle partition, so the two
+    # sides of each block pair must hash their keys alike to meet.
+    tr, q, _, train, query = points
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = K.knn_join(train, query, 7, train_block_rows=blocks[0], query_block_rows=blocks[1]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    exp = _brute(tr, q, 7)
+    assert len(got) == 7 * len(exp)
+    for qid, nb in exp.items():
+        mine = sorted([r for r in got if r["query_id"] == qid], key=lambda r: r["rank"])
+        assert [r["train_id"] for r in mine] == [i for i, _ in nb]
