@@ -135,8 +135,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHR
     out = docs.withColumns({"n_words": F.lit(0).cast("long"), "_hits": F.expr("cast(array() as array<int>)"), "item_ids": F.expr("cast(array() as array<bigint>)")})
     for k in range(passes):
         rows = benchmark.where(parts == k).where("item_id is not null").select(F.col("item_id").cast("long"), "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(phrases_of([(r[0], r[1]) for r in rows], phrase_words))
-        out = _search(out, shared)
+        out = _search(out, phrases_of([(r[0], r[1]) for r in rows], phrase_words))
         if k < passes - 1:
             out = written(out, "passages")
     out = out.withColumn("n_hit", F.size("_hits").cast("long"))
@@ -145,13 +144,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHR
     return out.select(*given, "n_words", "n_hit", "item_ids")
 
 
-def _search(docs: DataFrame, shared) -> DataFrame:
+def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
     """Add one pass's hit word numbers and items to each row."""
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row, data, offsets in blocks(batch.column("text").cast(pa.string()), SHARD_BYTES):
             part = batch.slice(row, len(offsets) - 1)
             w = words(data, offsets, ALNUM)
-            hit, pairs = search_shard(w, shared.value)
+            hit, pairs = search_shard(w, phrases)
             where = np.flatnonzero(hit)
             number = where - w.first[w.row[where]]
             numbers = _merged(part.column("_hits"), w.row[where], number, part.num_rows)

@@ -107,15 +107,13 @@ def predict_languages(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
     when no language was learned get ``und`` and 0. Ties go to the more frequent language.
     """
     docs = docs.drop("lang_pred", "lang_score")
-    shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = np.array(known.languages or [UNKNOWN], dtype=object)
+        names = np.array(learned.languages or [UNKNOWN], dtype=object)
         for first, data, offsets in blocks(batch.column("text").cast(pa.string())):
             part = batch.slice(first, len(offsets) - 1)
             value, row = groups(data, offsets)
-            hits = known.hits(value, row, part.num_rows) if known.languages else np.zeros((part.num_rows, 1))
+            hits = learned.hits(value, row, part.num_rows) if learned.languages else np.zeros((part.num_rows, 1))
             ranked = np.sort(np.pad(hits, ((0, 0), (1, 0))), axis=1)
             score = ranked[:, -1] / np.maximum(ranked[:, -1] + ranked[:, -2], 1e-9)
             best = names[hits.argmax(axis=1)].tolist()
