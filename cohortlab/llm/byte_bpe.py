@@ -17,7 +17,7 @@ from cohortlab.llm.words import span_hashes
 #: the split pattern of the vocabulary's pre-tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: distinct pieces that a worker remembers before it starts afresh
-MAX_PIECES = 1_000_000
+MAX_PIECES = 500_000
 
 
 def byte_of_char() -> dict[str, int]:

@@ -24,7 +24,7 @@ PHRASE_WORDS = 10
 #: characters of benchmark text sent to the tasks at once; a larger benchmark takes several passes
 PASS_CHARS = 16_000_000
 #: bytes of text in one shard index, a row at least
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 
 @dataclass

@@ -78,7 +78,7 @@ def fit_languages(labelled: DataFrame) -> LanguageFilter:
     """Learn the groups of each language from text and lang of all rows; rows without either are left out."""
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         names, code = np.unique(np.array(batch.column("lang").to_pylist(), dtype=object).astype(str), return_inverse=True)
-        for first, data, offsets in blocks(batch.column("text"), 8 << 20):
+        for first, data, offsets in blocks(batch.column("text"), 2 << 20):
             value, row = groups(data, offsets)
             key, count = np.unique(code[first + row].astype(np.uint64) << np.uint64(32) | value, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names[(key >> np.uint64(32)).astype(np.int64)].tolist(), pa.string()), pa.array((key & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(count)], ["lang", "gram", "n"])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.tasks import map_arrow, written
+from cohortlab.llm.tasks import bound_batches, map_arrow, written
 from cohortlab.llm.words import blocks, mix, shingle_sets, words
 from cohortlab.session import ship_code
 
@@ -29,7 +29,7 @@ SIMILARITY = 75  # per cent
 #: counters of the table that tells rare shingles from frequent ones; any order gives full results
 CELL_BITS = 20
 #: shingles of one bucket of tiles, which a task holds at once
-BUCKET_ENTRIES = 2_000_000
+BUCKET_ENTRIES = 500_000
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -62,6 +62,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["slice", "counts"])
 
     ship_code()
+    bound_batches(docs.sparkSession)
     schema = "slice int, counts binary"
     rows = docs.mapInArrow(count, schema).repartition(slices, "slice").mapInArrow(add, schema).collect()
     out = np.zeros(1 << CELL_BITS, np.int64)

@@ -46,7 +46,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int =
         cache = piece_cache(tokenizer_path)
         part = TaskContext.get().partitionId()
         doc_ids = batch.column("doc_id")
-        for row, data, offsets in blocks(batch.column("text"), 4 << 20):
+        for row, data, offsets in blocks(batch.column("text")):
             ids, edges = cache.encode(data, offsets)
             lengths = np.diff(edges) + 1
             ids = np.insert(ids, edges[1:], END_ID).astype("<u4")

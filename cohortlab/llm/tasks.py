@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import sys
 from collections.abc import Callable, Iterator
@@ -14,18 +15,38 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.session import new_work_dir, ship_code
 
 
+#: Spark's limit on the bytes of one Arrow batch; unset, 10,000 long texts go into one
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, limit: str = "4m") -> None:
+    """Limit Arrow batches by bytes, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, limit)
+
+
 def map_arrow(df: DataFrame, kernel: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``kernel`` to every Arrow batch of ``df``; it yields the output batches."""
     ship_code()
+    bound_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield from kernel(batch)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; workers stay for later tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 def kept_by_worker(key: tuple, make: Callable[[], Any]) -> Any:
     """``make()``, kept for later tasks of the same Python worker.
 

@@ -155,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         transducer = kept_by_worker(("transducer", path), lambda: Transducer(path))
-        for row, data, offsets in blocks(batch.column("text").cast(pa.string()), 4 << 20):
+        for row, data, offsets in blocks(batch.column("text").cast(pa.string()), 2 << 20):
             part = batch.slice(row, len(offsets) - 1)
             size = np.diff(offsets)
             # a space before every text, as the library adds one

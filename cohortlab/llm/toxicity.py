@@ -61,6 +61,11 @@ def learn_lexicon(labelled: DataFrame, n_toxic: int, n_clean: int) -> dict[int,
     return {r["term"]: r["odds"] for r in best.orderBy(F.desc(F.col("odds") * F.sqrt("t")), "term").limit(LEXICON_TERMS).collect()}
 
 
+def _row_sums(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each row are marked."""
+    return np.diff(np.concatenate(([0], np.cumsum(marked)))[offsets])
+
+
 def text_features(docs: DataFrame, lexicon: dict[int, float]) -> DataFrame:
     """``docs`` with ``features``: the values that FEATURES names, all 0 for null and empty texts."""
     docs = docs.drop("features")
@@ -92,7 +97,6 @@ def text_features(docs: DataFrame, lexicon: dict[int, float]) -> DataFrame:
             count = np.diff(w.first)
             top = np.zeros(n)
             np.maximum.at(top, w.row[hit], weight[hit])
-            sums = lambda mask: np.diff(np.concatenate(([0], np.cumsum(mask)))[offsets])
             size, letters = np.maximum(np.diff(offsets), 1), ALNUM[data]
             mark = (data > 32) & ~letters
             inner = np.zeros(len(data), bool)
@@ -102,7 +106,7 @@ def text_features(docs: DataFrame, lexicon: dict[int, float]) -> DataFrame:
             hits = np.bincount(w.row[hit], minlength=n)
             columns = [
                 hits, hits / np.maximum(count, 1), np.bincount(w.row[hit], weight[hit], n), top, np.bincount(w.row[hit], near, n),
-                sums((data >= 65) & (data <= 90)) / size, sums(mark) / size, sums(inner) / np.maximum(count, 1), np.log1p(count),
+                _row_sums((data >= 65) & (data <= 90), offsets) / size, _row_sums(mark, offsets) / size, _row_sums(inner, offsets) / np.maximum(count, 1), np.log1p(count),
             ]
             flat = np.column_stack(columns).astype(float).ravel()
             values = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(FEATURES), pa.int32()), pa.array(flat))
