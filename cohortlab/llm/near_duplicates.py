@@ -68,7 +68,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     out = np.zeros(1 << CELL_BITS, np.int64)
     for r in rows:
         out[r["slice"] * width : (r["slice"] + 1) * width] = np.frombuffer(r["counts"], np.int64)
-    return out
+    return np.minimum(out, np.iinfo(np.uint32).max).astype(np.uint32)
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -106,7 +106,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         frequency = shared.value
         for first, shingles, edges in _row_sets(batch):
             size = np.diff(edges)
-            often = frequency[_cells(shingles)].astype(np.int32)
+            often = frequency[_cells(shingles)]
             ids, marks, rare = [], [], []
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 own, n = shingles[a:b], b - a

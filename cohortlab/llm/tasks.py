@@ -76,4 +76,5 @@ def written(df: DataFrame, label: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = new_work_dir(spark, label)
     df.write.parquet(path)
+    release_memory()
     return spark.read.schema(df.schema).parquet(path)
