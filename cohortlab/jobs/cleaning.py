@@ -136,9 +136,9 @@ def repair_clinical(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.repair_clinical(_raw(spark, data_dir, "clinical"))
 
 
-def repair_imaging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw CT table, structurally repaired."""
-    return clean.repair_imaging(_raw(spark, data_dir, "ct"), "ct")
+def repair_imaging(spark: SparkSession, data_dir: str, source: str = "ct") -> DataFrame:
+    """The raw table of one imaging source (``ct`` or ``pet``), structurally repaired."""
+    return clean.repair_imaging(_raw(spark, data_dir, source), source)
 
 
 def _deduped(spark, data_dir, source):

@@ -28,8 +28,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("_bp") == F.col("y_true")).cast("double")).alias("binary_acc"),
-        (F.count(F.when(F.col("true_class").isNotNull() & (F.col("pred_class") == F.col("true_class")), 1))
-         / F.count("true_class")).alias("class_acc"),
+        F.try_divide(F.count(F.when(F.col("pred_class") == F.col("true_class"), 1)), F.count("true_class")).alias("class_acc"),
     )
 
 
@@ -71,12 +70,17 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _true_index():
     arr = F.array(*[F.lit(c) for c in CLASS_ORDER])
-    return (F.array_position(arr, F.col("true_class")) - 1).cast("int")
+    at = F.array_position(arr, F.col("true_class"))
+    unknown = F.raise_error(F.concat(F.lit("no logit for class "), F.col("true_class")))
+    return F.when(at > 0, at - 1).otherwise(unknown).cast("int")
 
 
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Softmax cross-entropy and argmax accuracy of the class logits per model."""
-    df = _scored(spark, data_dir).filter(F.col("true_class").isin(CLASS_ORDER))
+    """Softmax cross-entropy and argmax accuracy of the class logits per model.
+
+    A labelled row whose class has no logit is an error that names the class.
+    """
+    df = _scored(spark, data_dir).filter(F.col("true_class").isNotNull())
     return M.cross_entropy(df, "class_logits", _true_index(), "model")
 
 

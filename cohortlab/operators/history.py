@@ -86,10 +86,11 @@ def compare_runs(df: DataFrame, runs, run_col="run_id", round_col="round", acc_c
     """Line up accuracy and loss of the given runs by round, 1..longest last round.
 
     ``runs`` is a list of run ids (or None for a missing run); run i gives columns
-    ``acc_<letter>`` and ``loss_<letter>`` (a, b, ...), null where it has no such round.
+    ``acc_<letter>`` and ``loss_<letter>`` (a, b, ..., z, aa, ...), null where it has no such round.
     """
     spark = df.sparkSession
-    letters = "abcdefghijklmnopqrstuvwxyz"
+    single = "abcdefghijklmnopqrstuvwxyz"
+    letters = [x + y for x in ["", *single] for y in single]
     chosen = [r for r in runs if r is not None]
     log = dedupe_log(df.select(run_col, round_col, acc_col, loss_col))
     if chosen:

@@ -221,7 +221,9 @@ def prepare_train_val_test(spark: SparkSession, data_dir: str, val_size=0.2, see
     imp = MedianImputer.fit(fit_rows, names)
     sc = Standardizer.fit(imp.transform(fit_rows), names)
     state = FeatureState(names, numeric, oh, imp.medians, sc.means, sc.stds)
-    test_rows = test.withColumn("part", F.lit("test"))
+    # a column that the test sources lack is 0 there; a gap in one that they have takes the training median
+    absent = [c for c in numeric if c not in test.columns]
+    test_rows = test.withColumns({"part": F.lit("test"), **{c: F.lit(0.0) for c in absent}})
     allrows = parts.unionByName(test_rows, allowMissingColumns=True)
     out = state.transform(allrows, keep=("part", "PatientID", "CenterID"))
     return out, state

@@ -56,7 +56,7 @@ def stream_clean_intake(
     earliest = _earliest_agg(records)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, target_dir, KEY, batch_id)
+        upsert_version(batch, target_dir, KEY, ORDER)
 
     w = earliest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w
@@ -92,7 +92,6 @@ def upsert_patients(spark: SparkSession, target_dir: str, batch_raw: DataFrame)
     if changed.limit(1).count() == 0 and cur is not None:
         changed.unpersist()
         return cur
-    nxt = (cur_v + 1) if cur_v is not None else 0
-    upsert_version(changed, target_dir, KEY, nxt)
+    upsert_version(changed, target_dir, KEY, ORDER)
     changed.unpersist()
     return patients(spark, target_dir)

@@ -33,7 +33,7 @@ def stream_round_monitor(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         summary = summarize_runs(batch.withColumn("h", F.sort_array("h")), "run_id", patience, min_delta)
-        upsert_version(summary, target_dir, "run_id", batch_id)
+        upsert_version(summary, target_dir, "run_id")
 
     w = per_run.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w

@@ -46,10 +46,9 @@ def _versions(spark: SparkSession, target_dir: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, target_dir: str, before: int | None = None) -> int | None:
-    """The newest committed version (optionally older than ``before``)."""
-    vs = [v for v in _versions(spark, target_dir) if before is None or v < before]
-    return vs[-1] if vs else None
+def latest_version(spark: SparkSession, target_dir: str) -> int | None:
+    """The newest committed version."""
+    return max(_versions(spark, target_dir), default=None)
 
 
 def read_target(spark: SparkSession, target_dir: str, schema=None) -> DataFrame | None:
@@ -59,19 +58,21 @@ def read_target(spark: SparkSession, target_dir: str, schema=None) -> DataFrame
     return spark.read.parquet(f"{target_dir}/v={v:012d}")
 
 
-def upsert_version(updates: DataFrame, target_dir: str, key, version: int) -> None:
-    """Write version ``version`` of the target: the newest older version with every row whose
-    key occurs in ``updates`` replaced by the update.
+def upsert_version(updates: DataFrame, target_dir: str, key, order: str | None = None) -> None:
+    """Merge ``updates`` into the newest version of the target and write the result as the next one.
 
-    Rewriting the same version from the same updates gives the same table, so a retried
-    micro-batch is harmless.
+    Of two rows with one key (a null key is one, too), the update wins, or with ``order`` the
+    row with the smallest value there. Versions are numbered by the table alone, so streams and
+    batch merges can take turns, and merging the same updates again changes no row.
     """
     spark = updates.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
-    prev_v = latest_version(spark, target_dir, before=version)
-    if prev_v is None:
-        merged = updates
-    else:
-        prev = spark.read.parquet(f"{target_dir}/v={prev_v:012d}")
-        merged = prev.join(updates.select(*keys), on=keys, how="left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{target_dir}/v={version:012d}")
+    last = latest_version(spark, target_dir)
+    merged = updates
+    if last is not None:
+        old = spark.read.parquet(f"{target_dir}/v={last:012d}")
+        both = old.withColumn("_old", F.lit(1)).unionByName(updates.withColumn("_old", F.lit(0)))
+        rank = F.struct(order, "_old") if order else F.col("_old")
+        first = both.groupBy(*keys).agg(F.min_by(F.struct(*old.columns), rank).alias("_row"))
+        merged = first.select("_row.*")
+    merged.write.mode("overwrite").parquet(f"{target_dir}/v={0 if last is None else last + 1:012d}")
