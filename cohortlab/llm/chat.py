@@ -25,7 +25,8 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: strings that a chat template may read as control; in a text they get a backslash after the first character
 CONTROL = (TURN, TEXT, END, "<|endoftext|>", "<|im_start|>", "<|im_end|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 LEARNED_ROLES = ("assistant",)
-_PATTERN = re.compile("|".join(rf"(?<={re.escape(c[0])})\\*(?={re.escape(c[1:])})" for c in CONTROL))
+#: a control string's first character and the backslashes after it
+_PATTERN = re.compile("|".join(rf"{re.escape(c[0])}\\*(?={re.escape(c[1:])})" for c in CONTROL))
 
 
 def escape(text: str) -> str:
@@ -35,7 +36,7 @@ def escape(text: str) -> str:
 
 def unescape(text: str) -> str:
     """The text that :func:`escape` was given."""
-    return _PATTERN.sub(lambda m: m.group()[1:], text)
+    return _PATTERN.sub(lambda m: m.group()[0] + m.group()[2:], text)
 
 
 def format_turns(turns: DataFrame, tokenizer_dir: str | None = None, learned_roles: tuple[str, ...] = LEARNED_ROLES) -> DataFrame:
