@@ -13,18 +13,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: link all larger neighbours of an id to the smallest id
     around it, then all smaller ones. Every round is written out, so lost executors cost one round
-    at most, and the number of links never grows. Self-links and repeated links are allowed.
+    at most, and the number of links never grows. Self-links and repeated links are allowed. Joins sort
+    and merge, since each broadcast of a round would be built in the driver's memory.
     """
+    def measure(table: DataFrame) -> tuple:
+        return tuple(table.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
     links = written(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    state = None
+    state = measure(links)
     while True:
         both = links.union(links.select("v", "u")).toDF("u", "v")
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(low.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u")
+        small = large.join(low.hint("merge"), "u")
         links = written(small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = measure(links)
         if now == state:
             break
         state = now

@@ -270,7 +270,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = described.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     second = written(tile_pairs(apart, False).join(first, ["a", "b"], "left_anti"), "pairs")
     more = similar_pairs(second, wanted_sets(keyed, classes, second))
-    joined = connected_components(links.union(more)).withColumnRenamed("id", "set_id")
+    joined = connected_components(joined.toDF("a", "b").union(more)).withColumnRenamed("id", "set_id")
 
     known = classes.select("set_id", "doc_id").join(joined, "set_id").groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     named_classes = classes.select("set_id", "doc_id").join(joined.join(known, "component"), "set_id", "left")
