@@ -173,9 +173,15 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence_l
     """Tokenize ``docs`` and pack all pieces; one row per piece with its sequence and offset.
 
     An empty table gives no rows. A null doc_id stays null; its pieces are packed like any others.
+    Places are found without the ids, which join them at the end and so are shuffled once and never sorted.
     """
     pieces = tokenize_pieces(docs, tokenizer_file(tokenizer_dir, TOKENIZER), sequence_length, with_ids)
-    return pack_pieces(written(pieces, "pieces"), sequence_length)
+    if not with_ids:
+        return pack_pieces(written(pieces, "pieces"), sequence_length)
+    pieces = written(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = pack_pieces(pieces.drop("ids"), sequence_length)
+    columns = [c for c in placed.columns if c != "_row"]
+    return pieces.select("_row", "ids").join(placed.hint("shuffle_hash"), "_row").select(*columns, "ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
