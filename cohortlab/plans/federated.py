@@ -1,11 +1,10 @@
 """Federated training: one network per centre per round, averaged with FedAvg.
 
 Clients are the centres of the training cohort. Each round is one Spark job in which
-every client (split into hashed shards when it is large) trains from the broadcast
+every client trains from the broadcast
 global weights with a fresh Adam optimizer; the evaluation rows are scored in the same
 job with the round's starting weights. Client tensors are averaged by Spark
-aggregates (within a client by shard size, then across clients plainly or by client
-size), and only the new global model is collected. Each completed round is written to
+aggregates (plainly or by client size), and only the new global model is collected. Each completed round is written to
 a state folder, so a stopped run resumes from its last completed round.
 """
 
@@ -15,6 +14,7 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,9 +109,11 @@ def _load_latest(spark: SparkSession, state_dir: str):
     """The last completed round in the state folder, or None for a fresh run."""
     try:
         st = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/round=*")
-        row = st.orderBy(F.desc("round")).limit(1).collect()
-    except Exception:  # no round written yet
-        return None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no round written yet
+    row = st.orderBy(F.desc("round")).limit(1).collect()
     if not row:
         return None
     r = row[0]

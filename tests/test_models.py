@@ -118,29 +118,45 @@ def test_adam_step_by_hand():
     assert np.allclose(p[0], [1.0 - 0.1 * 1 / (1 + 1e-8 / 0.5), -2.0 + 0.1 * 1 / (1 + 1e-8 / 0.25)])
 
 
-def test_spark_training_equals_serial_loop(spark):
+@pytest.mark.parametrize("shards", [1, 3])
+def test_spark_training_equals_serial_loop(spark, shards):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(70, 3))
     y = (X[:, 0] + 0.5 * X[:, 1] > 0).astype(float)
     df = spark.createDataFrame([(i, X[i].tolist(), float(y[i])) for i in range(70)], "id long, features array<double>, y double")
     spec = NetSpec([3, 8, 1], "sigmoid", 0.01, 32)
-    res = fit_network(training_table(df, "id", "features", "y"), spec, epochs=3, seed=9)
-    # serial reference: the same seeded order per epoch, 32-row batches, one Adam state
+    table = training_table(df, "id", "features", "y", shards=shards)
+    res = fit_network(table, spec, epochs=3, seed=9)
+    # serial reference: per shard the same seeded order and 32-row batches; weights and Adam state averaged by rows
+    shard_of = {r["key"]: r["grp"] for r in table.collect()}
+    assert len(shard_of) == 70 and len(set(shard_of.values())) == shards
     order_rows = {r["id"]: r for r in df.select("id", *[F.xxhash64(F.lit(9), F.lit(e), F.col("id")).alias(f"o{e}") for e in (1, 2, 3)]).collect()}
-    params = init_network(spec.sizes, 9)
-    m = [np.zeros_like(a) for a in params]
-    v = [np.zeros_like(a) for a in params]
+    state = [flatten(init_network(spec.sizes, 9)), 0.0, 0.0]
+    state[1:] = np.zeros_like(state[0]), np.zeros_like(state[0])
     t = 0
     for e in (1, 2, 3):
-        ids = sorted(order_rows, key=lambda i: (order_rows[i][f"o{e}"], i))
-        Xs, ys = X[ids], y[ids]
-        for s in range(0, 70, 32):
-            _, grads, _, _ = loss_and_grads(params, Xs[s:s + 32], ys[s:s + 32], "sigmoid")
-            t = adam_update(params, grads, m, v, t, 0.01)
-    assert np.allclose(res.last_params, flatten(params))
+        ends, steps = [], []
+        for shard in sorted(set(shard_of.values())):
+            ids = sorted((i for i in order_rows if shard_of[i] == shard), key=lambda i: (order_rows[i][f"o{e}"], i))
+            params, m, v = (unflatten(x.copy(), spec.sizes) for x in state)
+            now = t
+            for s in range(0, len(ids), 32):
+                _, grads, _, _ = loss_and_grads(params, X[ids[s:s + 32]], y[ids[s:s + 32]], "sigmoid")
+                now = adam_update(params, grads, m, v, now, 0.01)
+            ends.append([len(ids) / 70 * flatten(x) for x in (params, m, v)])
+            steps.append(now)
+        state, t = [sum(x) for x in zip(*ends)], max(steps)
+    assert np.allclose(res.last_params, state[0])
     assert res.history[-1]["train_loss"] < res.history[0]["train_loss"]
 
 
+def test_training_rows_are_bounded_per_client(spark):
+    df = spark.range(3000).select("id", F.when(F.col("id") < 100, "small").otherwise("large").alias("client"), F.array(F.lit(1.0)).alias("x"), F.lit(1).alias("y"))
+    rows = {r["grp"]: r["count"] for r in training_table(df, "id", "x", "y", group="client", fit_rows=500).groupBy("grp").count().collect()}
+    assert rows["small#0"] == 100 and 400 < rows["large#0"] < 600
+    assert training_table(df, "id", "x", "y").groupBy("grp").count().count() == 8
+
+
 def test_fedavg_matches_numpy(spark):
     rows = [(1, 1, "c1", 10, "w", [1.0, 2.0]), (1, 1, "c2", 30, "w", [3.0, 6.0]), (1, 1, "c3", 60, "w", [0.0, 1.0])]
     df = spark.createDataFrame(rows, "run_id long, round int, client string, n long, name string, values array<double>")
