@@ -2,38 +2,53 @@
 
 Known shapes are found by pattern. Other long strings face a battery of randomness tests for the
 encoding that their characters suggest: a chi-squared test of an even spread over the alphabet, a
-runs test and a lag-one serial correlation. Written words, paths and identifiers fail it. A
-Benjamini-Hochberg step within each encoding and length band decides which failures count, so that
-the many words of one length do not set the level for rarer, longer strings.
+runs test and a lag-one serial correlation. Many written words, paths and identifiers fail it, but
+not all: the tests have little power on short strings. So a string must also be unlike ordinary
+words, by the letter pairs of all documents. A Benjamini-Hochberg step within each encoding and length
+band sets the level of both, so that the many words of one length do not set it for rarer, longer
+strings. The first bounds the random strings turned away, the second the clean strings reported.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.ordinary import SYMBOLS, bits_against, common_pairs, letter_pairs, surprise
 from cohortlab.llm.spans import count_kind, in_order, labelled, matches, normal_tail, replaced, written_out
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 #: strings that face the randomness tests; shorter ones leave the tests without power
-RANDOM = r"[A-Za-z0-9+/_-]{24,}+"
+RANDOM_LENGTH = 24
+RANDOM = rf"[A-Za-z0-9+/_-]{{{RANDOM_LENGTH},}}+"
 HEX_ALPHABET = "0123456789abcdef"
-BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: share of true random strings that the tests may turn away
 FALSE_REJECTIONS = 0.01
+#: share of ordinary strings among those reported as random
+FALSE_REPORTS = 0.01
 _BIN = 4.0  # bins of p-values per factor of two
 
 
-def _battery(match: Column) -> Column:
-    """(encoding, length band, bin) of one string; the bin is that of its combined p-value."""
+def _binned(bits: Column) -> Column:
+    """The bin of a p-value of 2**-bits; those below 1e-12 share the last one."""
+    return F.floor(_BIN * F.greatest(F.lit(0.0), F.least(bits, F.lit(-math.log2(1e-12))))).cast("int")
+
+
+def _battery(match: Column, sources: list[Column]) -> Column:
+    """(encoding, length band, bin, odd) of one string: the bins of its p-values as a random and as an ordinary string."""
     plain = F.translate(match, "-_", "+/")
     is_hex = F.lower(match).rlike("^[0-9a-f]+$")
-    symbols = F.split(F.when(is_hex, F.lower(match)).otherwise(plain), "")
-    alphabet = F.when(is_hex, F.lit(HEX_ALPHABET)).otherwise(F.lit(BASE64_ALPHABET))
     size = F.when(is_hex, F.lit(16.0)).otherwise(F.lit(64.0))
-    scaled = F.transform(symbols, lambda c: (F.instr(alphabet, c) - 0.5) / size)  # in (0, 1)
+
+    def places(symbols: Column, alphabet: str) -> Column:  # in (0, 1)
+        return F.transform(F.split(symbols, ""), lambda c: (F.instr(F.lit(alphabet), c) - 0.5) / len(alphabet))
+
+    scaled = F.when(is_hex, places(F.lower(match), HEX_ALPHABET)).otherwise(places(plain, SYMBOLS))
     zero = F.struct(*(F.lit(0.0).alias(k) for k in ("n", "c0", "c1", "c2", "c3", "runs", "high", "dot")), F.lit(None).cast("double").alias("last"))
 
     def add(s: Column, x: Column) -> Column:
@@ -52,30 +67,43 @@ def _battery(match: Column) -> Column:
         runs = 2 * normal_tail(F.abs(s["runs"] - 1 - (n - 1) / 2) / F.sqrt((n - 1) / 4))
         serial = 2 * normal_tail(F.abs(s["dot"]) * 12 / F.sqrt(n - 1))
         p = F.least(F.lit(1.0), 3 * F.least(spread, runs, serial))
-        return F.floor(-_BIN * F.log2(F.greatest(p, F.lit(1e-12)))).cast("int")
+        return _binned(-F.log2(F.greatest(p, F.lit(1e-12))))
 
     band = F.least(F.floor(F.log2(F.length(match)) * 2), F.lit(20)).cast("int")
-    return F.struct(F.when(is_hex, 0).otherwise(1).alias("encoding"), band.alias("band"), F.aggregate(scaled, zero, add, verdict).alias("bin"))
+    odd = _binned(bits_against(match, F.log2(size), sources))
+    return F.struct(F.when(is_hex, 0).otherwise(1).alias("encoding"), band.alias("band"), F.aggregate(scaled, zero, add, verdict).alias("bin"), odd.alias("odd"))
+
+
+def _first_rejected(bins: Counter[int], total: int, level: float) -> int:
+    """The first bin that a Benjamini-Hochberg step rejects, of ``total`` strings with these p-values or 1."""
+    first, so_far = 1 << 20, 0
+    for b in sorted(bins, reverse=True):
+        so_far += bins[b]
+        if 2 ** (-b / _BIN) * total <= level * so_far:
+            first = b
+    return first
 
 
-def rejection_levels(docs: DataFrame, level: float = FALSE_REJECTIONS) -> dict[tuple[int, int], int]:
-    """For each encoding and length band, the first bin of p-values low enough to reject.
+def rejection_levels(docs: DataFrame, sources: list[Column], level: float = FALSE_REJECTIONS) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each encoding and length band, the first bins that reject a string as random and as ordinary.
 
-    Counts come from every document; the result has at most 2 x 21 entries.
+    Counts come from every document; each of the at most 2 x 21 bands has a bounded number of bins.
     """
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(RANDOM), F.lit(0))).alias("match"))
-    counts = found.select(_battery(F.col("match")).alias("b")).groupBy("b.encoding", "b.band", "b.bin").count()
-    levels: dict[tuple[int, int], int] = {}
-    tables: dict[tuple[int, int], dict[int, int]] = {}
+    counts = found.select(_battery(F.col("match"), sources).alias("b")).groupBy("b.encoding", "b.band", "b.bin", "b.odd").count()
+    tables: dict[tuple[int, int], Counter[tuple[int, int]]] = {}
     for r in counts.collect():
-        tables.setdefault((r["encoding"], r["band"]), {})[r["bin"]] = r["count"]
-    for key, bins in tables.items():
-        total, so_far = sum(bins.values()), 0
-        levels[key] = 1 << 20
-        for b in sorted(bins, reverse=True):
-            so_far += bins[b]
-            if 2 ** (-b / _BIN) * total <= level * so_far:
-                levels[key] = b
+        tables.setdefault((r["encoding"], r["band"]), Counter())[r["bin"], r["odd"]] = r["count"]
+    levels = {}
+    for key, cells in tables.items():
+        total, bins, odd = sum(cells.values()), Counter(), Counter()
+        for (b, _), n in cells.items():
+            bins[b] += n
+        not_random = _first_rejected(bins, total, level)
+        for (b, o), n in cells.items():
+            if b < not_random:  # the others are never reported: their p-value counts as 1
+                odd[o] += n
+        levels[key] = not_random, _first_rejected(odd, total, FALSE_REPORTS)
     return levels
 
 
@@ -85,7 +113,8 @@ def find_secrets(docs: DataFrame, level: float = FALSE_REJECTIONS) -> DataFrame:
     ``docs`` needs a text column; a column named secret_spans is replaced. Null and empty texts
     have no spans. Rows are judged one by one, so repeated rows get equal spans.
     """
-    levels = rejection_levels(docs, level)
+    sources = [surprise(common_pairs()), surprise(letter_pairs(docs, RANDOM_LENGTH))]
+    levels = rejection_levels(docs, sources, level)
     text = F.coalesce(F.col("text"), F.lit(""))
     groups = [
         labelled(matches(text, ASSIGN), 0, "assign", lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 6),
@@ -93,11 +122,12 @@ def find_secrets(docs: DataFrame, level: float = FALSE_REJECTIONS) -> DataFrame:
         labelled(matches(text, HEX), 2, "hex"),
     ]
     if levels:
-        table = F.create_map(*(F.lit(x) for (e, b), first in levels.items() for x in (e * 100 + b, first)))
+        not_random, not_ordinary = (F.create_map(*(F.lit(x) for (e, b), first in levels.items() for x in (e * 100 + b, first[i]))) for i in (0, 1))
 
         def passes(match: Column) -> Column:
-            tested = F.transform(F.array(match), _battery)[0]
-            return F.exists(F.array(tested), lambda t: t["bin"] < F.coalesce(table[t["encoding"] * 100 + t["band"]], F.lit(0)))
+            tested = F.transform(F.array(match), lambda m: _battery(m, sources))
+            band = lambda t: t["encoding"] * 100 + t["band"]
+            return F.exists(tested, lambda t: (t["bin"] < not_random[band(t)]) & (t["odd"] >= not_ordinary[band(t)]))
 
         groups.append(labelled(matches(text, RANDOM), 3, "random", passes))
     return docs.withColumn("secret_spans", in_order(groups))
