@@ -187,8 +187,8 @@ def client_local_train(spark: SparkSession, data_dir: str) -> DataFrame:
     res, bc = epoch_results(table, spec, flatten(init_network(spec.sizes, 42)), None, 42, 1)
     res = res.persist()
     loss = res.filter(F.col("role") == "train").select(
-        F.regexp_extract("grp", r"^(.*)#[^#]*$", 1).alias("client"), "n", "loss_sum").groupBy("client").agg(
-        F.sum("n").alias("n"), (F.sum("loss_sum") / F.sum("n")).alias("loss"))
+        F.regexp_extract("grp", r"^(.*)#[^#]*$", 1).alias("client"), "n", "loss_sum", "client_rows").groupBy("client").agg(
+        F.max("client_rows").alias("n"), (F.sum("loss_sum") / F.sum("n")).alias("loss"))
     from cohortlab.operators.fedavg import fedavg
 
     tensors = fedavg(_client_tensors(res, spec.sizes), group_cols=["client"], weighted=True).select("client", "name", "values")

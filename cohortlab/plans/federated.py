@@ -63,14 +63,14 @@ def client_datasets(spark: SparkSession, data_dir: str, with_test: bool = False)
 
 
 def _client_tensors(results: DataFrame, sizes) -> DataFrame:
-    """Training result rows as (client, shard, name, n, values) tensors."""
+    """Training result rows as (client, shard, name, n, values) tensors; n counts all rows of the client."""
     tr = results.filter(F.col("role") == "train")
     tensors = F.array(*[
         F.struct(F.lit(name).alias("name"), F.slice("params", start, length).alias("values"))
         for name, start, length in tensor_slices(sizes)
     ])
     return tr.select(
-        F.regexp_extract("grp", r"^(.*)#[^#]*$", 1).alias("client"), F.col("grp").alias("shard"), "n",
+        F.regexp_extract("grp", r"^(.*)#[^#]*$", 1).alias("client"), F.col("grp").alias("shard"), F.col("client_rows").alias("n"),
         F.explode(tensors).alias("t"),
     ).select("client", "shard", "n", "t.name", "t.values")
 

@@ -186,3 +186,26 @@ def test_knn_join_block_pairs_meet_across_partitions(spark, points, blocks):
     for qid, nb in exp.items():
         mine = sorted([r for r in got if r["query_id"] == qid], key=lambda r: r["rank"])
         assert [r["train_id"] for r in mine] == [i for i, _ in nb]
+
+
+def test_sampled_clients_keep_their_row_counts(spark, monkeypatch):
+    from functools import partial
+    from types import SimpleNamespace
+
+    from cohortlab.jobs import models
+    from cohortlab.operators.mlp import epoch_results
+    from cohortlab.plans.federated import average_round
+
+    df = spark.range(500).selectExpr("id AS row_key", "if(id < 400, 'a', 'b') AS client", "array(id / 500D) AS features", "id % 2 AS label")
+    few = partial(training_table, fit_rows=50)
+    spec = NetSpec([1, 2, 1], "logit")
+    res, _ = epoch_results(few(df, "row_key", "features", "label", group="client"), spec, flatten(init_network(spec.sizes)), None, 1, 1)
+    res = res.persist()
+    assert res.agg({"n": "sum"}).first()[0] < 200
+    _, per_client = average_round(res, spec.sizes, weighted=True)
+    assert {(r["client"], r["n"]) for r in per_client.collect()} == {("a", 400), ("b", 100)}
+
+    monkeypatch.setattr(models, "training_table", few)
+    monkeypatch.setattr(models, "client_datasets", lambda *_: SimpleNamespace(rows=df, state=SimpleNamespace(names=["x"])))
+    found = models.client_local_train(spark, "").collect()
+    assert {(r["client"], r["n"]) for r in found} == {("a", 400), ("b", 100)} and all(0.3 < r["loss"] < 1.5 for r in found)
