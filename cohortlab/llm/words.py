@@ -20,7 +20,7 @@ _LOWER[65:91] += 32
 _MUL = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _class_table(ascii_chars: str, others: bool, invert: bool = False) -> np.ndarray:
+def class_table(ascii_chars: str, others: bool, invert: bool = False) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     table[[ord(c) for c in ascii_chars]] = True
     table[128:] = others
@@ -28,9 +28,9 @@ def _class_table(ascii_chars: str, others: bool, invert: bool = False) -> np.nda
 
 
 #: everything but ASCII white space: [^\x20\x09-\x0D]
-NOT_SPACE = _class_table(" \t\n\x0b\x0c\r", False, invert=True)
+NOT_SPACE = class_table(" \t\n\x0b\x0c\r", False, invert=True)
 #: ASCII letters and digits and every non-ASCII character
-ALNUM = _class_table("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", True)
+ALNUM = class_table("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", True)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
