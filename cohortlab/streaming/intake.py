@@ -1,5 +1,5 @@
 """Incremental patient records: the first repaired intake per patient, kept current by a
-stream and by batch merges into the same versioned table."""
+stream and by batch merges into the same table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.dedup import keep_first
 from cohortlab.plans.clean import CLINICAL, repair_rows
-from cohortlab.streaming.sinks import latest_version, parquet_stream, read_target, upsert_version
+from cohortlab.streaming.sinks import parquet_stream, read_target, upsert_version
 
 # The repaired patient record (the repaired clinical columns that carry values).
 PATIENT_RECORD = [
@@ -78,20 +78,10 @@ def upsert_patients(spark: SparkSession, target_dir: str, batch_raw: DataFrame)
     keeps its row unless the batch holds a smaller intake id. Merging the same batch again
     changes nothing.
     """
-    cur_v = latest_version(spark, target_dir)
-    cur = spark.read.parquet(f"{target_dir}/v={cur_v:012d}") if cur_v is not None else None
     incoming = first_intake(repaired_records(batch_raw))
-    if cur is None:
-        changed = incoming
-    else:
-        both = cur.select(*PATIENT_RECORD).unionByName(incoming.select(*PATIENT_RECORD))
-        best = first_intake(both)
-        changed = best.join(cur.select(KEY, F.col(ORDER).alias("_old")), KEY, "left").filter(
-            F.col("_old").isNull() | (F.col(ORDER) < F.col("_old"))).drop("_old")
-    changed = changed.persist()
-    if changed.limit(1).count() == 0 and cur is not None:
-        changed.unpersist()
-        return cur
-    upsert_version(changed, target_dir, KEY, ORDER)
-    changed.unpersist()
+    current = patients(spark, target_dir)
+    if current is not None:
+        known = current.select(KEY, F.col(ORDER).alias("_known"))
+        incoming = incoming.join(known, KEY, "left").where(F.col("_known").isNull() | (F.col(ORDER) < F.col("_known"))).select(*incoming.columns)
+    upsert_version(incoming, target_dir, KEY, ORDER)
     return patients(spark, target_dir)
