@@ -9,6 +9,7 @@ from cohortlab.operators.columns import align_columns as align
 from cohortlab.operators.encode import OneHot
 from cohortlab.operators.joins import attach_label as attach
 from cohortlab.plans import clean
+from cohortlab.plans.attrition import REASONS, compare_rule_sets, traced_patients
 from cohortlab.plans.cohort import (
     build_cohort as build,
     cleaned_sources,
@@ -84,3 +85,15 @@ def cohort_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("Performance_status").alias("mean_performance_status"),
         F.avg("Tobacco").alias("tobacco_rate"),
     ).orderBy("center")
+
+
+def cohort_attrition(spark: SparkSession, data_dir: str, skip_zero_iqr: bool = True) -> DataFrame:
+    """Patients per clinical centre and how many of them the cleaned, joined cohort loses, by the first reason that applies."""
+    patients, _ = traced_patients(spark, data_dir, skip_zero_iqr)
+    counts = [F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS]
+    return patients.groupBy(F.col("CenterID").alias("center")).agg(F.count(F.lit(1)).alias("patients"), *counts)
+
+
+def compare_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the cohort three sets of cleaning rules keep: first row per patient, first row per key, or all rows."""
+    return compare_rule_sets({s: read_table(spark, data_dir, t) for s, t in SOURCE_TABLES.items()})

@@ -11,6 +11,8 @@ from cohortlab.operators.mlp import NetSpec, eval_table, fit_network, training_t
 from cohortlab.operators.pca import top_features
 from cohortlab.plans import models as P
 from cohortlab.plans.cohort import cleaned_sources
+from cohortlab.plans.attrition import kept_cohort
+from cohortlab.plans.outcome_models import risk_factors, validated_centers
 from cohortlab.plans.federated import client_datasets, federated_fit as fed_fit, history_frame
 from cohortlab.jobs.features import scaled_split
 from cohortlab.session import new_work_dir
@@ -207,3 +209,13 @@ def mlp_score(spark: SparkSession, data_dir: str, params=None, hidden: int = 4)
     out = score_network(test, params, [len(feats), hidden, 1], keep=["sample_id"])
     z = F.element_at("logits", 1)
     return out.select("sample_id", z.alias("logit"), (1.0 / (1.0 + F.exp(-z))).alias("prob"))
+
+
+def validate_across_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, log loss and AUC of an outcome model at each centre, trained on all other centres."""
+    return validated_centers(*kept_cohort(spark, data_dir))
+
+
+def outcome_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group means and adjusted odds ratio of every clinical and imaging measurement."""
+    return risk_factors(*kept_cohort(spark, data_dir))

@@ -84,16 +84,26 @@ def outlying_columns(df: DataFrame, fences: dict[str, Fence]):
     return F.array_compact(F.array(*[F.when(outside(df, c, f), F.lit(c)) for c, f in fences.items()]))
 
 
-def remove_outliers(df: DataFrame, columns, fences: dict[str, Fence] | None = None):
+def outlying(df: DataFrame, fences: dict[str, Fence], skip_zero_iqr: bool = False):
+    """True where any value lies strictly outside its column's fences; nulls never do.
+
+    With ``skip_zero_iqr`` a column whose quartiles are equal has no outliers; otherwise
+    all its values but that one lie outside.
+    """
+    cond = F.lit(False)
+    for c, f in fences.items():
+        if not (skip_zero_iqr and f.iqr == 0):
+            cond = cond | outside(df, c, f)
+    return cond
+
+
+def remove_outliers(df: DataFrame, columns, fences: dict[str, Fence] | None = None, skip_zero_iqr: bool = False):
     """Drop rows with a value strictly outside its column's fences; nulls never remove.
 
     All fences are fitted on the same input. Returns (kept rows, fences).
     """
     fences = fences or iqr_bounds(df, columns)
-    cond = F.lit(False)
-    for c, f in fences.items():
-        cond = cond | outside(df, c, f)
-    return df.filter(~cond), fences
+    return df.filter(~outlying(df, fences, skip_zero_iqr)), fences
 
 
 def cap_outliers(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortlab.operators.dedup import keep_first
 from cohortlab.operators.encode import OneHot
 from cohortlab.operators.impute import MedianImputer
 from cohortlab.operators.joins import composite_keys, join_safe, merge_chain
-from cohortlab.operators.outliers import remove_outliers
+from cohortlab.operators.outliers import iqr_bounds, outlying
 from cohortlab.operators.scale import Standardizer
 from cohortlab.operators.split import stratified_split
 from cohortlab.plans import clean
@@ -26,42 +26,37 @@ ID_PREFIXES = ("intake_id", "scan_id")
 LABEL = "Outcome"
 
 
-def clean_table(df: DataFrame, spec: clean.SourceSpec) -> DataFrame:
-    """Repair, keep the first row per patient, impute, and drop clinical IQR outliers (lazy
-    except for the fitted statistics)."""
-    rep = clean.repair(df, spec)
-    return clean_deduplicated(keep_first(rep, [spec.id_column], [spec.order_column]), spec)
-
-
-def clean_deduplicated(dd: DataFrame, spec: clean.SourceSpec) -> DataFrame:
-    """Impute a repaired, de-duplicated source and drop clinical IQR outliers."""
+def clean_deduplicated(dd: DataFrame, spec: clean.SourceSpec, flag: str | None = None, skip_zero_iqr: bool = False) -> DataFrame:
+    """Impute a repaired, de-duplicated source and drop clinical IQR outliers, or mark them in a boolean column ``flag``."""
     imputed, _ = clean.impute_by_source(dd, spec)
-    if spec.outlier_columns:
-        imputed, _ = remove_outliers(imputed, spec.present(imputed, spec.outlier_columns))
-    return imputed
+    if not spec.outlier_columns:
+        return imputed
+    outlier = outlying(imputed, iqr_bounds(imputed, spec.present(imputed, spec.outlier_columns)), skip_zero_iqr)
+    return imputed.withColumn(flag, outlier) if flag else imputed.filter(~outlier)
 
 
-def cleaned_sources(spark: SparkSession, data_dir: str, persist: bool = True) -> dict[str, DataFrame]:
-    """The three sources, each cleaned end to end.
+def clean_tables(raw: dict[str, DataFrame], flag: str | None = None, skip_zero_iqr: bool = False) -> dict[str, DataFrame]:
+    """The given raw sources ({clinical, ct, pet}), each cleaned end to end.
 
-    With ``persist`` each cleaned table is written as a reliable checkpoint in the shared
+    Each cleaned table is written as a reliable checkpoint in the shared
     checkpoint folder: the joins and models built on it are planned against a short plan,
     and a lost executor reads the written table instead of redoing the cleaning.
     """
     out = {}
-    for source, table in SOURCE_TABLES.items():
-        raw = read_table(spark, data_dir, table)
+    for source, df in raw.items():
         spec = clean.SPECS[source]
-        if not persist:
-            out[source] = clean_table(raw, spec)
-            continue
-        rep = clean.repair(raw, spec)
+        rep = clean.repair(df, spec)
         dd = keep_first(rep, [spec.id_column], [spec.order_column]).persist()
-        out[source] = cut_lineage(clean_deduplicated(dd, spec), f"clean_{source}")
+        out[source] = cut_lineage(clean_deduplicated(dd, spec, flag, skip_zero_iqr), f"clean_{source}")
         dd.unpersist()
     return out
 
 
+def cleaned_sources(spark: SparkSession, data_dir: str, flag: str | None = None, skip_zero_iqr: bool = False) -> dict[str, DataFrame]:
+    """The three sources of a folder, cleaned by :func:`clean_tables`."""
+    return clean_tables({s: read_table(spark, data_dir, t) for s, t in SOURCE_TABLES.items()}, flag, skip_zero_iqr)
+
+
 def join_composite(cli: DataFrame, ct: DataFrame, pet: DataFrame, null_safe: bool = True) -> DataFrame:
     """Inner join clinical, CT and PET on patient, centre and outcome (null equals null)."""
     return merge_chain([cli, ct, pet], COMPOSITE_KEY, "inner", ("_x", "_y"), null_safe)
