@@ -10,10 +10,11 @@ from cohortlab.operators.knn import knn_join as neighbours, neighbour_votes
 from cohortlab.operators.mlp import NetSpec, eval_table, fit_network, training_table
 from cohortlab.operators.pca import top_features
 from cohortlab.plans import models as P
-from cohortlab.plans.cohort import cleaned_sources
+from cohortlab.plans.cohort import build_cohort, cleaned_sources
 from cohortlab.plans.attrition import kept_cohort
 from cohortlab.plans.outcome_models import risk_factors, validated_centers
-from cohortlab.plans.federated import client_datasets, federated_fit as fed_fit, history_frame
+from cohortlab.plans.federated import HIDDEN, client_datasets, compare_weightings, federated_fit as fed_fit, gain_by_center, history_frame
+from cohortlab.plans.saved_model import SavedModel, score_cohort
 from cohortlab.jobs.features import scaled_split
 from cohortlab.session import new_work_dir
 from cohortlab.sources.io import csv_reread, csv_sink, read_table
@@ -170,18 +171,41 @@ def mlp_fit_multiclass(spark: SparkSession, data_dir: str, max_epochs: int = 100
         "epoch int, train_loss double, train_acc double, val_loss double, val_acc double")
 
 
-def federated_fit(spark: SparkSession, data_dir: str, weighted: bool = False) -> DataFrame:
-    """Round history of FedAvg training over the centres, monitored on the test cohort."""
+def federated_fit(spark: SparkSession, data_dir: str, weighted: bool = False, state_dir: str | None = None, rounds: int = 10) -> DataFrame:
+    """Round history of FedAvg training over the centres, monitored on the test cohort.
+
+    ``state_dir``, on shared storage, keeps every completed round: called with it again, a stopped run goes on from there.
+    """
     data = client_datasets(spark, data_dir, with_test=True)
-    res = fed_fit(data, weighted=weighted, state_dir=new_work_dir(spark, "federated"))
+    res = fed_fit(data, weighted=weighted, rounds=rounds, state_dir=state_dir or new_work_dir(spark, "federated"))
     return history_frame(spark, res)
 
 
+def federated_fit_weighted(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Histories of plain and size-weighted federated training on the same centres, by round."""
+    data = client_datasets(spark, data_dir, with_test=True)
+    return compare_weightings(data, state_dir or new_work_dir(spark, "federated_weightings"))[0]
+
+
+def federated_gain_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy at each centre of training alone, federated and on pooled data."""
+    return gain_by_center(client_datasets(spark, data_dir, with_test=True), state_dir=new_work_dir(spark, "federated"))
+
+
+def mlp_score_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every row of the test cohort under the best federated model, saved and read back, and the AUC within each centre."""
+    data = client_datasets(spark, data_dir, with_test=True)
+    best = fed_fit(data, state_dir=new_work_dir(spark, "federated")).best_params
+    path = new_work_dir(spark, "outcome_model")
+    SavedModel(data.state, [len(data.state.names), *HIDDEN, 1], best).save(spark, path)
+    return score_cohort(SavedModel.load(spark, path), build_cohort(spark, data_dir, "test"))
+
+
 def client_local_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """One local epoch per centre from the initial global weights: each client's tensors,
     row count and mean training loss."""
     from cohortlab.operators.mlp import epoch_results, flatten, init_network
-    from cohortlab.plans.federated import HIDDEN, _client_tensors
+    from cohortlab.plans.federated import _client_tensors
 
     data = client_datasets(spark, data_dir)
     spec = NetSpec([len(data.state.names), *HIDDEN, 1], "logit", 1e-3, 32)

@@ -14,21 +14,27 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.fedavg import fedavg
 from cohortlab.operators.mlp import (
+    EVAL_ROWS,
     NetSpec,
     epoch_results,
     eval_table,
+    fit_network,
     flatten,
+    forward,
     init_network,
     tensor_slices,
     training_table,
+    unflatten,
 )
 from cohortlab.plans.cohort import FeatureState, build_cohort, fit_features
+from cohortlab.session import cut_lineage, ship_code
 
 HIDDEN = (128, 64)
 
@@ -38,7 +44,7 @@ class ClientData:
     rows: DataFrame  # (client, row_key, label, features), persisted
     sizes: DataFrame  # (client, rows)
     state: FeatureState
-    test: DataFrame | None = None  # (row_key, label, features) scaled with the pooled state
+    test: DataFrame | None = None  # (CenterID, row_key, label, features) scaled with the pooled state
 
 
 def _keyed(cohort: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def client_datasets(spark: SparkSession, data_dir: str, with_test: bool = False)
     test = None
     if with_test:
         t = _keyed(build_cohort(spark, data_dir, "test"))
-        test = state.transform(t, keep=("row_key",))
+        test = state.transform(t, keep=("CenterID", "row_key"))
     return ClientData(rows, sizes, state, test)
 
 
@@ -195,6 +201,63 @@ def federated_fit(
     return FederatedResult(history, best_params, params, best_round, sizes, state_dir)
 
 
+def compare_weightings(data: ClientData, state_dir: str, **settings) -> tuple[DataFrame, dict[str, FederatedResult]]:
+    """The histories of a plain and a size-weighted run on the same clients, side by side; and both results.
+
+    A run's columns are null once it has stopped. Each run keeps its rounds in a folder of its own in ``state_dir``, from which
+    it resumes, and its history beside them.
+    """
+    results, merged = {}, None
+    for name in ("plain", "weighted"):
+        results[name] = res = federated_fit(data, weighted=name == "weighted", state_dir=f"{state_dir}/{name}", **settings)
+        history = history_frame(data.rows.sparkSession, res)
+        history.write.mode("ignore").parquet(f"{state_dir}/{name}_history")
+        history = history.toDF("round", f"acc_{name}", f"loss_{name}")
+        merged = history if merged is None else merged.join(history, "round", "full")
+    return merged.orderBy("round"), results
+
+
+def _center_scores(sizes: list[int], common: np.ndarray):
+    """Scores a block of one centre's test rows under its own model and the ``common`` ones."""
+    def score(models: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(models):
+            return pd.DataFrame({"client": [], "correct": []})
+        x, y = np.stack(rows["features"].to_numpy()).astype(np.float64), rows["label"].to_numpy()
+        vectors = [np.asarray(models["params"].iloc[0]), *common]
+        correct = [float(((forward(unflatten(v, sizes), x)[:, 0] > 0) == (y == 1)).sum()) for v in vectors]
+        return pd.DataFrame({"client": [models["client"].iloc[0]], "correct": [correct]})
+
+    return score
+
+
+def gain_by_center(data: ClientData, epochs: int = 10, lr: float = 1e-3, batch_size: int = 32, seed: int = 42, state_dir: str | None = None) -> DataFrame:
+    """Per centre, the test accuracy of a network trained on its own rows, of the federated one and of one trained on all rows.
+
+    All three start from the same weights. The centres' own models stay distributed: they meet their test rows in a join by
+    centre, in blocks of at most about ``EVAL_ROWS`` rows, which also score the two common models.
+    """
+    ship_code()
+    spec = NetSpec([len(data.state.names), *HIDDEN, 1], "logit", lr, batch_size)
+    federated = federated_fit(data, lr=lr, batch_size=batch_size, seed=seed, state_dir=state_dir).best_params
+    pooled = fit_network(training_table(data.rows, "row_key", "features", "label", seed=seed), spec, epochs, seed=seed).last_params
+    own = training_table(data.rows, "row_key", "features", "label", group="client", seed=seed)
+    trained, weights = epoch_results(own, spec, flatten(init_network(spec.sizes, seed)), None, seed, 1, epochs)
+    models = cut_lineage(trained.select(F.regexp_extract("grp", r"^(.*)#[^#]*$", 1).alias("client"), "params"), "center_models")
+    weights.unpersist()
+
+    tested = data.test.where("CenterID is not null").groupBy(F.col("CenterID").alias("client")).agg(F.count(F.lit(1)).alias("n_test"))
+    blocks = tested.withColumn("blocks", F.expr(f"cast((n_test - 1) div {EVAL_ROWS} + 1 as int)"))
+    rows = data.test.withColumnRenamed("CenterID", "client").join(blocks, "client").select("client", F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int").alias("block"), "label", "features")
+    copies = models.join(blocks, "client").select("client", "params", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    scores = copies.groupBy("client", "block").cogroup(rows.groupBy("client", "block")).applyInPandas(
+        _center_scores(spec.sizes, [federated, pooled]), "client string, correct array<double>")
+    names = ("acc_local", "acc_federated", "acc_pooled")
+    right = scores.groupBy("client").agg(*[F.sum(F.col("correct")[i]).alias(n) for i, n in enumerate(names)])
+    n_test = F.coalesce("n_test", F.lit(0).cast("long"))
+    return data.sizes.join(tested, "client", "left").join(right, "client", "left").select(
+        F.col("client").alias("center"), F.col("rows").alias("n_train"), n_test.alias("n_test"), *[(F.col(n) / F.col("n_test")).alias(n) for n in names])
+
+
 def history_frame(spark: SparkSession, result: FederatedResult) -> DataFrame:
     return spark.createDataFrame(
         [(int(r), float(a), float(lo)) for r, a, lo in result.history], "round int, global_acc double, global_loss double"
