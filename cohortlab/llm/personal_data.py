@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.spans import count_kind, in_order, labelled, matches, replaced, written_out
+from cohortlab.llm.tasks import set_aside
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: a match may start where the last one ended, or where no part of an address comes before
@@ -29,8 +30,6 @@ CONTEXT = {
     "phone": r"phone|call|\btel|telefon|fono|mobil",
     "iban": "iban|account|konto|cuenta|compte|bank",
 }
-#: characters before a span in which its context words are looked for
-CONTEXT_WIDTH = 40
 
 
 def digits(match: Column) -> Column:
@@ -71,13 +70,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         (PHONE, lambda m: F.length(digits(m)).between(9, 15)),
         (IBAN, mod97_valid),
     ]
-    groups = [labelled(matches(text, p), i, KINDS[i], keep) for i, (p, keep) in enumerate(rules)]
+    groups = [labelled(matches(text, p), i, KINDS[i], keep, context=True) for i, (p, keep) in enumerate(rules)]
     base = F.create_map(*(F.lit(x) for k, v in BASE_SCORE.items() for x in (k, v)))
     words = F.create_map(*(F.lit(x) for k, v in CONTEXT.items() for x in (k, v)))
 
     def scored(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - CONTEXT_WIDTH, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_WIDTH)))
-        near = F.regexp_like(F.lower(before), words[s["kind"]])
+        near = F.regexp_like(F.lower(s["before"]), words[s["kind"]])
         return F.struct(
             s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
             F.least(F.lit(1.0), base[s["kind"]] + F.when(near, 0.2).otherwise(0.0)).alias("score"),
@@ -88,9 +86,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def redact_personal_data(docs: DataFrame, by: str = "<private>", least_score: float = 0.0) -> DataFrame:
     """``docs`` with personal data that scores ``least_score`` or more replaced in text."""
-    found = find_personal_data(docs)
+    renamed, given = set_aside(docs, "text")
+    found = find_personal_data(renamed)
     spans = F.filter("pii_spans", lambda s: s["score"] >= least_score)
-    return found.withColumn("text", replaced(F.col("text"), spans, by)).select(*docs.columns)
+    return found.withColumn("text", replaced(F.col("text"), spans, by)).select(*given)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.ordinary import SYMBOLS, bits_against, common_pairs, letter_pairs, surprise
 from cohortlab.llm.spans import count_kind, in_order, labelled, matches, normal_tail, replaced, written_out
+from cohortlab.llm.tasks import set_aside
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
@@ -135,8 +136,9 @@ def find_secrets(docs: DataFrame, level: float = FALSE_REJECTIONS) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, by: str = "<secret>") -> DataFrame:
     """``docs`` with every secret in text replaced by ``by``; texts without one stay as they are."""
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, replaced(F.col("text"), F.col("secret_spans"), by)).otherwise(F.col("text"))).select(*docs.columns)
+    renamed, given = set_aside(docs, "text")
+    found = find_secrets(renamed)
+    return found.withColumn("text", F.when(F.size("secret_spans") > 0, replaced(F.col("text"), F.col("secret_spans"), by)).otherwise(F.col("text"))).select(*given)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
