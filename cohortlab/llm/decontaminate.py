@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.fm_index import FMIndex
-from cohortlab.llm.tasks import map_arrow, written
+from cohortlab.llm.tasks import map_arrow, set_aside, written
 from cohortlab.llm.words import ALNUM, Words, blocks, words
 
 PHRASE_WORDS = 10
@@ -127,8 +127,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHR
     A benchmark beyond ``PASS_CHARS`` is searched in several passes, with the table written between
     them, so that what tasks receive stays bounded.
     """
-    docs = docs.drop("n_words", "n_hit", "item_ids")
-    given = docs.columns
+    docs, given = set_aside(docs.drop("n_words", "n_hit", "item_ids"), "text")
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, -(-size // PASS_CHARS))
     parts = F.pmod(F.hash("item_id", "text"), F.lit(passes))

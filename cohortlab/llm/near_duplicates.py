@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.tasks import bound_batches, map_arrow, written
+from cohortlab.llm.tasks import bound_batches, map_arrow, start_task, written
 from cohortlab.llm.words import blocks, mix, shingle_sets, words
 from cohortlab.session import ship_code
 
@@ -47,6 +47,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     width = (1 << CELL_BITS) // slices
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("shingle_frequencies")
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for _, shingles, _ in _row_sets(batch):

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tasks import map_arrow
+from cohortlab.llm.tasks import map_arrow, set_aside, written
 from cohortlab.llm.words import ALNUM, Words, blocks, span_hashes, words
 
 #: labelled rows used to fit, chosen by a hash of their id; more labels do not change the cost
@@ -127,9 +127,10 @@ class ToxicityModel:
         docs = docs.drop("toxicity")
         if self.trees is None:
             return docs.withColumn("toxicity", F.lit(self.rate))
-        raw = _raw(self.trees, text_features(docs, self.lexicon))
+        renamed, given = set_aside(docs, "text")
+        raw = _raw(self.trees, text_features(renamed, self.lexicon))
         score = self.scale.transform(raw).withColumn("toxicity", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)))
-        return score.select(*docs.columns, "toxicity")
+        return score.select(*given, "toxicity")
 
 
 def _raw(trees: Model, featured: DataFrame) -> DataFrame:
@@ -145,20 +146,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     order = F.xxhash64("doc_id")
     marked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     sample = marked.orderBy(order, "doc_id").limit(fit_rows).withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10)))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").persist()  # fit_rows ids at most
+    rows = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled")  # fit_rows ids at most
     count = {(r["_part"], r["toxic"]): r["n"] for r in rows.groupBy((F.col("_part") < 4).alias("_part"), "toxic").agg(F.count("*").alias("n")).collect()}
     total = sum(count.values())
     rate = (count.get((True, 1), 0) + count.get((False, 1), 0) + 0.5) / (total + 5)
     if min(count.get((part, toxic), 0) for part in (True, False) for toxic in (0, 1)) < 2:
-        rows.unpersist()
         return ToxicityModel({}, None, None, min(rate, 0.49))
     lexicon = learn_lexicon(rows.where("_part < 4"), count[True, 1], count[True, 0])
-    featured = text_features(rows.where("_part >= 4"), lexicon).select("features", F.col("toxic").cast("double").alias("label"), "_part").persist()
+    featured = text_features(rows.where("_part >= 4"), lexicon).select("features", F.col("toxic").cast("double").alias("label"), "_part")
+    featured = written(featured, "text_features")
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(featured.where("_part < 8"))
     calibration = featured.where("_part >= 8") if featured.where("_part >= 8").select("label").distinct().count() == 2 else featured
     scale = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(_raw(trees, calibration).select("raw", "label"))
-    featured.unpersist()
-    rows.unpersist()
     return ToxicityModel(lexicon, trees, scale, rate)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import decontaminate, near_duplicates, packing, secrets, toxicity
-from cohortlab.llm.tasks import written
+from cohortlab.llm.tasks import set_aside, written
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half, by a model of all labelled ones."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return model.score(docs).where("toxicity < 0.5").select(*docs.columns)
+    renamed, given = set_aside(docs, "doc_id", "text")
+    return model.score(renamed).where("toxicity < 0.5").select(*given)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that repeat ten words of a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _recounted(decontaminate.find_passages(docs, benchmark, cut=True).select(*docs.columns))
+    renamed, given = set_aside(docs, "text")
+    return _recounted(decontaminate.find_passages(renamed, benchmark, cut=True).select(*given))
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
