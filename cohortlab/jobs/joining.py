@@ -12,6 +12,7 @@ from cohortlab.plans import clean
 from cohortlab.plans.attrition import REASONS, compare_rule_sets, traced_patients
 from cohortlab.plans.cohort import (
     build_cohort as build,
+    clean_tables,
     cleaned_sources,
     join_composite,
     join_patient,
@@ -44,7 +45,7 @@ def join_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned CT rows with the clinical outcome restored by a left join on patient id."""
-    s = cleaned_sources(spark, data_dir)
+    s = clean_tables({source: read_table(spark, data_dir, SOURCE_TABLES[source]) for source in ("clinical", "ct")})
     ct = s["ct"].drop("Outcome")
     return attach(ct, s["clinical"]).select("PatientID", "scan_id", "Outcome")
 

@@ -10,7 +10,7 @@ from cohortlab.operators.knn import knn_join as neighbours, neighbour_votes
 from cohortlab.operators.mlp import NetSpec, eval_table, fit_network, training_table
 from cohortlab.operators.pca import top_features
 from cohortlab.plans import models as P
-from cohortlab.plans.cohort import build_cohort, cleaned_sources
+from cohortlab.plans.cohort import build_cohort, clean_tables
 from cohortlab.plans.attrition import kept_cohort
 from cohortlab.plans.outcome_models import risk_factors, validated_centers
 from cohortlab.plans.federated import HIDDEN, client_datasets, compare_weightings, federated_fit as fed_fit, gain_by_center, history_frame
@@ -97,7 +97,7 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ct_pca(spark, data_dir):
-    ct = cleaned_sources(spark, data_dir)["ct"]
+    ct = clean_tables({"ct": read_table(spark, data_dir, "ct_features")})["ct"]
     return P.pca_of(ct)
 
 

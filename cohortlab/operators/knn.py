@@ -31,7 +31,7 @@ DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does no
 def _local_topk(q_ids, q_x, t_ids, t_x, k):
     """Exact top-k (rounded distance, then train id) of each query row against one block.
 
-    Returns (query positions, train positions, distances) as index arrays into the inputs.
+    Returns (query positions, train positions, unrounded distances) as index arrays into the inputs.
     """
     out_q, out_t, out_d = [], [], []
     kk = min(k, len(t_ids))
@@ -42,15 +42,15 @@ def _local_topk(q_ids, q_x, t_ids, t_x, k):
     for s in range(0, len(q_ids), _CHUNK):
         qx = q_x[s:s + _CHUNK]
         diff = qx[:, None, :] - t_x[None, :, :]
-        dist = np.round(np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)), DIST_DECIMALS)
+        exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
         for i in range(len(qx)):
-            row = dist[i]
+            row = np.round(exact[i], DIST_DECIMALS)
             kth = np.partition(row, kk - 1)[kk - 1]
             cand = np.nonzero(row <= kth)[0]  # ids ascending, since the block is sorted by id
             sel = cand[np.argsort(row[cand], kind="stable")][:kk]
             out_q.extend([s + i] * len(sel))
             out_t.extend(order[sel].tolist())
-            out_d.extend(row[sel].tolist())
+            out_d.extend(exact[i][sel].tolist())
     return out_q, out_t, out_d
 
 
@@ -69,7 +69,7 @@ def knn_join(
 
     Returns (query_id, train_id, rank, distance), plus the training row's ``label`` when
     one is named; ranks run 1..k by distance (rounded to ``DIST_DECIMALS`` places), ties
-    to the smaller training id. If k exceeds the training rows, all are returned.
+    to the smaller training id. The distance returned is not rounded, so that only equal rows have 0. If k exceeds the training rows, all are returned.
     """
     ship_code()
     n_train = train.count()
@@ -89,7 +89,7 @@ def knn_join(
 
     def block(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(tpdf) == 0:
-            return pd.DataFrame({"qid": [], "tid": [], "tl": [], "d": []})
+            return pd.DataFrame({"qid": [], "tid": [], "tl": [], "r": [], "d": []})
         qx = np.stack(qpdf["qx"].to_numpy()).astype(np.float64)
         tx = np.stack(tpdf["tx"].to_numpy()).astype(np.float64)
         tids = tpdf["tid"].to_numpy()
@@ -98,14 +98,15 @@ def knn_join(
         return pd.DataFrame({"qid": qpdf["qid"].to_numpy()[a] if len(a) else np.zeros(0, np.int64),
                              "tid": tids[b] if len(b) else np.zeros(0, np.int64),
                              "tl": tpdf["tl"].to_numpy()[b] if len(b) else np.zeros(0),
+                             "r": np.round(np.asarray(c, dtype=np.float64), DIST_DECIMALS),
                              "d": np.asarray(c, dtype=np.float64)})
 
     cand = (
         qy.groupBy("qb", "tb")
         .cogroup(t.groupBy("qb", "tb"))
-        .applyInPandas(block, schema="qid long, tid long, tl long, d double")
+        .applyInPandas(block, schema="qid long, tid long, tl long, r double, d double")
     )
-    w = Window.partitionBy("qid").orderBy("d", "tid")
+    w = Window.partitionBy("qid").orderBy("r", "tid")
     ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     cols = [F.col("qid").alias("query_id"), F.col("tid").alias("train_id"), F.col("rank").cast("int").alias("rank"),
             F.col("d").alias("distance")]

@@ -209,3 +209,13 @@ def test_sampled_clients_keep_their_row_counts(spark, monkeypatch):
     monkeypatch.setattr(models, "client_datasets", lambda *_: SimpleNamespace(rows=df, state=SimpleNamespace(names=["x"])))
     found = models.client_local_train(spark, "").collect()
     assert {(r["client"], r["n"]) for r in found} == {("a", 400), ("b", 100)} and all(0.3 < r["loss"] < 1.5 for r in found)
+
+
+def test_a_tiny_distance_is_no_exact_match(spark):
+    train = spark.createDataFrame([(1, [1e-12], 0), (2, [1.0], 1), (3, [2.0], 1)], "id long, features array<double>, code long")
+    query = spark.createDataFrame([(9, [0.0]), (8, [1e-12])], "id long, features array<double>")
+    near = K.knn_join(train, query, 3, label="code")
+    assert {r.distance for r in near.where("query_id = 9").collect()} == {1e-12, 1.0, 2.0}
+    scores = {r.query_id: r.score for r in K.neighbour_votes(near, 2, "distance").collect()}
+    assert scores[9] == pytest.approx(1e12)  # a weight of 1 / distance, not the single vote of an equal row
+    assert scores[8] == 1
