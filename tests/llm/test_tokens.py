@@ -9,7 +9,7 @@ import pytest
 
 from cohortlab.llm.chat import conversation_digests, escape, format_turns, unescape
 from cohortlab.llm.packing import pack_documents, plan_recipes
-from cohortlab.llm.token_counts import count_tokens
+from cohortlab.llm.token_counts import MAX_TRANSITIONS, WINDOW, Transducer, count_tokens
 
 #: made up for the tests: white space of all kinds, scripts, special tokens' strings, long runs
 TEXTS = [
@@ -31,6 +31,27 @@ def test_counts_equal_the_library(docs):
     assert found == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(TEXTS)}
 
 
+def test_counts_of_no_rows(docs):
+    assert count_tokens(docs.limit(0)).count() == 0
+
+
+def test_transition_table_stays_small_on_many_different_words():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = [p for p in map(library.id_to_piece, range(300, 32000)) if "▁" not in p]
+    draw = np.random.default_rng(5)
+    # made up: words of three random pieces, and one of 60,000 pieces without white space
+    words = [" " + "".join(draw.choice(pieces, n)) for n in [3] * 14_000 + [60_000]]
+    transducer = Transducer(path)
+    counts = transducer.counts("".join(words), np.array([len(w) for w in words]))
+    assert counts.tolist() == [len(library.encode(w[1:])) for w in words]
+    table = transducer.table
+    assert table.keys.nbytes + table.values.nbytes <= 64 << 20
+    assert len(transducer.described) <= MAX_TRANSITIONS + 2 * WINDOW
+
+
 def test_packed_pieces_hold_the_library_ids(docs):
     from tokenizers import Tokenizer
 
