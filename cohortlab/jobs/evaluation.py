@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import metrics as M
+from cohortlab.operators.calibration import calibrate, fit_curves
 from cohortlab.operators.fedavg import fedavg
 from cohortlab.operators.history import compare_runs as compare, dedupe_log, early_stop_summary as stop_summary
 from cohortlab.session import new_work_dir
@@ -55,7 +56,24 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the class-1 probability per model."""
-    return M.roc_auc(_scored(spark, data_dir), "y_true", "prob", "model")
+    return M.roc_auc(_scored(spark, data_dir), "y_true", "prob", "model").drop("variance")
+
+
+def model_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of models, whether one ranks patients better or the difference may be chance."""
+    return M.compare_aucs(_scored(spark, data_dir), "y_true", "prob", "model")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, curve_dir: str | None = None) -> DataFrame:
+    """Every scored row with its probability calibrated to the outcomes of its model's rows.
+
+    The fitted curves are saved in ``curve_dir``, a new folder (by default in the work folder), and applied from there.
+    New scores are calibrated by ``calibration.calibrate`` with the table in that folder.
+    """
+    scored = _scored(spark, data_dir)
+    path = curve_dir or new_work_dir(spark, "calibration")
+    fit_curves(scored, "y_true", "prob", "model").write.parquet(path)
+    return calibrate(scored, spark.read.parquet(path), "prob", "model").select("score_id", "model", "prob", "calibrated")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortlab.operators.impute import MedianImputer
 from cohortlab.operators.metrics import argmax_position
 from cohortlab.operators.scale import Standardizer, assemble_features as assemble
 from cohortlab.operators.split import assign_batches as batches, random_split as rsplit, stratified_split as ssplit
-from cohortlab.plans import clean
+from cohortlab.plans import clean, imaging
 from cohortlab.plans.cohort import (
     build_cohort,
     cleaned_sources,
@@ -19,7 +19,7 @@ from cohortlab.plans.cohort import (
     prepare_train_val_test as prep3,
 )
 from cohortlab.plans.federated import client_datasets as clients
-from cohortlab.sources.io import read_table
+from cohortlab.sources.io import SOURCE_TABLES, load_split as load_split_tables, read_table
 
 CLASS_ORDER = ["At Risk", "Disease", "Healthy"]
 
@@ -153,3 +153,13 @@ def client_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per centre (client), scaled with the pooled feature state."""
     ds = clients(spark, data_dir)
     return ds.sizes
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imaging features that tell outcomes of training patients apart without repeating each other."""
+    return imaging.select_features(load_split_tables(spark, data_dir, "train"))
+
+
+def harmonize_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imaging features of the joined cohort without what stems from each centre's scanner."""
+    return imaging.harmonize_centers({s: read_table(spark, data_dir, t) for s, t in SOURCE_TABLES.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.columns import align_columns as align
 from cohortlab.operators.encode import OneHot
 from cohortlab.operators.joins import attach_label as attach
-from cohortlab.plans import clean
+from cohortlab.plans import clean, repeats
 from cohortlab.plans.attrition import REASONS, compare_rule_sets, traced_patients
 from cohortlab.plans.cohort import (
     build_cohort as build,
@@ -98,3 +98,8 @@ def cohort_attrition(spark: SparkSession, data_dir: str, skip_zero_iqr: bool = T
 def compare_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the cohort three sets of cleaning rules keep: first row per patient, first row per key, or all rows."""
     return compare_rule_sets({s: read_table(spark, data_dir, t) for s, t in SOURCE_TABLES.items()})
+
+
+def repeat_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each patient's second record or scan agrees with the first, per source and measurement."""
+    return repeats.repeat_agreement({s: read_table(spark, data_dir, t) for s, t in SOURCE_TABLES.items()})

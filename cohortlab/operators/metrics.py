@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.columns import q
-from cohortlab.operators.quantiles import approx_quantiles
+from cohortlab.operators.ranking import label_counts, labels_below
 
 
 def _g(group_cols) -> list[str]:
@@ -146,50 +146,52 @@ def classification_report(df: DataFrame, label: str, pred: str, group_cols=None)
     return classes.unionByName(acc).unionByName(macro).unionByName(weighted)
 
 
-def with_score_bucket(per_score: DataFrame, score: str, buckets: int, out: str = "b") -> DataFrame:
-    """Add the score's bucket: boundaries are sketch quantiles of the (distinct) scores, and
-    Spark ML's ``Bucketizer`` finds each row's bucket by binary search."""
-    from pyspark.ml.feature import Bucketizer
-
-    qs = approx_quantiles(per_score, [score], [i / buckets for i in range(1, buckets)], rank_error=0.5 / buckets)
-    bounds = sorted({float(v) for v in qs[score] if v is not None})
-    splits = [float("-inf"), *bounds, float("inf")]
-    b = Bucketizer(splits=splits, inputCol=score, outputCol=out, handleInvalid="keep")
-    return b.transform(per_score).withColumn(out, F.col(out).cast("int"))
-
-
-def roc_auc(df: DataFrame, label: str, score: str, group_cols=None, buckets: int = 256) -> DataFrame:
-    """Exact area under the ROC curve per group; ties count one half.
+def roc_auc(df: DataFrame, label: str, score: str, group_cols=None, buckets: int | None = None) -> DataFrame:
+    """Exact area under the ROC curve per group, with its variance; ties count one half.
 
     Rows with a null score are left out. auc is null for a group with no positive or no
-    negative. The running count of negatives is taken over score buckets (from a sketch
-    of the distinct scores) and then within each bucket, so no window holds a whole
-    group's scores.
+    negative. ``variance`` is that of the auc as an estimate: the spread, over positives, of the
+    share of negatives they outrank, and over negatives of the share of positives above them, each
+    divided by its number of rows. It is null with fewer than two rows of either label. No window
+    holds a whole group's scores.
     """
     g = _g(group_cols)
-    rows = df.filter(q(score).isNotNull() & q(label).isNotNull())
-    per_score = rows.groupBy(*g, q(score).alias("s")).agg(
-        F.count(F.when(q(label) == 1, 1)).alias("pos"), F.count(F.when(q(label) == 0, 1)).alias("neg")
-    )
-    per_score = with_score_bucket(per_score, "s", buckets)
-    per_bucket = per_score.groupBy(*g, "b").agg(F.sum("neg").alias("bneg"))
-    before_bucket = per_bucket.withColumn(
-        "neg_before_b",
-        F.coalesce(F.sum("bneg").over(Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("bneg")
-    within = per_score.withColumn(
-        "neg_before_s",
-        F.coalesce(F.sum("neg").over(Window.partitionBy(*g, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    j = within.join(before_bucket, on=[*g, "b"], how="inner")
-    contrib = F.col("pos") * (F.col("neg_before_b") + F.col("neg_before_s") + 0.5 * F.col("neg"))
-    out = j.groupBy(*g).agg(
-        F.sum("pos").cast("long").alias("positives"), F.sum("neg").cast("long").alias("negatives"), F.sum(contrib).alias("_area")
+    ranked = labels_below(label_counts(df, label, score, g, buckets), g)
+    pos, neg = F.col("pos"), F.col("neg")
+    outranked = F.col("neg_below") + 0.5 * neg  # negatives below a positive of this score
+    reached = F.col("pos_below") + 0.5 * pos  # positives below a negative of this score
+    out = ranked.groupBy(*g).agg(
+        F.sum(pos).cast("long").alias("positives"), F.sum(neg).cast("long").alias("negatives"),
+        F.sum(pos * outranked).alias("_area"), F.sum(pos * outranked * outranked).alias("_p2"),
+        F.sum(neg * reached).alias("_below"), F.sum(neg * reached * reached).alias("_n2"),
     )
+    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
+
+    def spread(total: str, squares: str, rows: Column, others: Column) -> Column:
+        """Sample variance of the shares, divided by their number."""
+        return F.greatest(F.lit(0.0), F.col(squares) - F.col(total) * F.col(total) / rows) / (others * others * (rows - 1) * rows)
+
     return out.select(
         *g, "positives", "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_area") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
+        F.when((p > 0) & (n > 0), F.col("_area") / (p * n)).alias("auc"),
+        F.when((p > 1) & (n > 1), spread("_area", "_p2", p, n) + spread("_below", "_n2", n, p)).alias("variance"),
+    )
+
+
+def compare_aucs(df: DataFrame, label: str, score: str, model: str, z: float = 1.96) -> DataFrame:
+    """For each pair of models, the difference of their AUCs with its standard error and interval of ``z`` errors.
+
+    The models count as judged on separate rows. What depends on an AUC or variance that is null is null.
+    """
+    found = roc_auc(df, label, score, model).where(q(model).isNotNull())
+    a, b = (found.select(q(model).alias(f"model_{x}"), F.col("auc").alias(f"auc_{x}"), F.col("variance").alias(f"_v{x}")) for x in "ab")
+    difference, error = F.col("difference"), F.col("std_error")
+    return (
+        a.join(b, F.col("model_a") < F.col("model_b"))  # one row per model on either side
+        .withColumn("difference", F.col("auc_a") - F.col("auc_b"))
+        .withColumn("std_error", F.sqrt(F.col("_va") + F.col("_vb")))
+        .select("model_a", "model_b", "auc_a", "auc_b", "difference", "std_error",
+                (difference - z * error).alias("low"), (difference + z * error).alias("high"))
     )
 
 
@@ -197,17 +199,11 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, group_cols=None, max_e
     """Area under the ROC curve within ``max_error`` of the exact value, from a score histogram.
 
     Pairs in the same bucket count one half, which errs by at most
-    ``0.5 * sum(pos_b * neg_b) / (P * N)``; that bound is computed, and a group whose
-    bound exceeds ``max_error`` is recomputed exactly. Positive and negative counts are exact.
+    ``0.5 * sum(pos_b * neg_b) / (P * N)``; that bound is computed, and the groups whose
+    bound exceeds ``max_error`` are computed exactly. Positive and negative counts are exact.
     """
     g = _g(group_cols)
-    rows = df.filter(q(score).isNotNull() & q(label).isNotNull())
-    per_score = rows.groupBy(*g, q(score).alias("s")).agg(
-        F.count(F.when(q(label) == 1, 1)).alias("pos"), F.count(F.when(q(label) == 0, 1)).alias("neg")
-    )
-    hist = with_score_bucket(per_score, "s", buckets).groupBy(*g, "b").agg(
-        F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg")
-    )
+    hist = label_counts(df, label, score, g, buckets).groupBy(*g, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     hist = hist.withColumn(
         "neg_before",
         F.coalesce(F.sum("bneg").over(Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
@@ -224,10 +220,15 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, group_cols=None, max_e
         F.when(ok, F.col("_area") / pn).alias("auc"),
         F.when(ok, 0.5 * F.col("_tied") / pn).otherwise(F.lit(0.0)).alias("_bound"),
     )
-    loose = out.filter(F.col("_bound") > max_error).limit(1).count() > 0
-    if loose:
-        return roc_auc(df, label, score, g)
-    return out.drop("_bound")
+    loose = out.where(F.col("_bound") > max_error)
+    if loose.isEmpty():
+        return out.drop("_bound")
+    keys = loose.select(*[q(c).alias(f"_g{i}") for i, c in enumerate(g)])
+    same = F.lit(True)
+    for i, c in enumerate(g):
+        same = same & q(c).eqNullSafe(F.col(f"_g{i}"))
+    rows = df.join(keys, same, "left_semi") if g else df
+    return out.where(F.col("_bound") <= max_error).drop("_bound").unionByName(roc_auc(rows, label, score, g).drop("variance"))
 
 
 def log_loss(df: DataFrame, label: str, prob: str, group_cols=None, floor: float = -100.0) -> DataFrame:

@@ -13,8 +13,8 @@ instead:
    ``percentile_approx`` sketch brackets the rank and one counting pass gives the
    number of values below the bracket and inside it (each pass shrinks the window by
    about ``accuracy / 4``);
-3. one final pass keeps only the values inside the small windows and picks the exact
-   ranks with a window function partitioned by target.
+3. one final pass keeps only the values inside the small windows, counts repeats of a value, and
+   picks the exact ranks from running counts of the distinct values.
 
 Only the counts, the bracket values and the picked values reach the driver.
 """
@@ -113,11 +113,12 @@ def _select(df: DataFrame, targets: list[_Target]) -> None:
         entries.append(F.when(_in_window(v, probe), F.struct(F.lit(gid).alias("g"), v.alias("v"))))
     wanted = sorted({(gid, t.rank - keys[gid][3] + 1) for gid, k in enumerate(keys) for t in groups[k]})
     exploded = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.g", "e.v")
-    ranked = exploded.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("v")))
-    want = F.lit(False)
-    for gid, rn in wanted:
-        want = want | ((F.col("g") == gid) & (F.col("rn") == rn))
-    picked = {(r["g"], r["rn"]): r["v"] for r in ranked.filter(want).collect()}
+    # repeats of a value are counted first, so a window ranks distinct values only
+    counted = exploded.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counted.withColumn("last", F.sum("n").over(Window.partitionBy("g").orderBy("v")))
+    want = F.array(*[F.struct(F.lit(gid).alias("g"), F.lit(rn).alias("rn")) for gid, rn in wanted])
+    hits = F.filter(want, lambda w: (w["g"] == F.col("g")) & (w["rn"] <= F.col("last")) & (w["rn"] > F.col("last") - F.col("n")))
+    picked = {(r["g"], rn): r["v"] for r in ranked.select("g", "v", hits["rn"].alias("rns")).where(F.size("rns") > 0).collect() for rn in r["rns"]}
     for gid, k in enumerate(keys):
         for t in groups[k]:
             t.value = picked.get((gid, t.rank - k[3] + 1))

@@ -12,6 +12,9 @@ from cohortlab.operators.columns import q
 SPLITS = ("train", "test")
 SOURCE_TABLES = {"clinical": "clinical_intake", "ct": "ct_features", "pet": "pet_features"}
 
+#: partitions of the largest scan that is spread over more
+SPREAD_SCANS = 16
+
 INT_RE = r"^\s*[+-]?[0-9]+\s*$"
 FLOAT_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -19,21 +22,22 @@ FLOAT_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read the parquet table ``name`` from ``data_dir``.
 
-    A scan splits at file and row-group boundaries, so a table stored as a few large
-    row groups arrives in fewer partitions than the cluster has cores and every later
-    narrow stage would run on those few tasks. With ``spread`` such a scan is spread
-    round-robin over the default parallelism; a scan that already has that many
-    partitions (any large table) is returned unchanged, with no shuffle.
+    A table stored as a few large row groups arrives in fewer partitions than the cluster has
+    cores, and every later narrow stage would run on those few tasks. With ``spread`` a small table of
+    that kind is spread round-robin, see :func:`spread_partitions`.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return spread_partitions(df) if spread else df
 
 
 def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` (default: the default
-    parallelism) partitions when it has fewer; otherwise return it as it is."""
+    """Round-robin a small ``df`` over ``min_partitions`` (default: the default parallelism) partitions if it has fewer.
+
+    A scan of SPREAD_SCANS partitions holds at most that many times ``spark.sql.files.maxPartitionBytes``
+    (2 GB by default). Larger ones are returned as they are, so no large table is shuffled for this.
+    """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(want) if df.rdd.getNumPartitions() < min(want, SPREAD_SCANS + 1) else df
 
 
 def check_split(split: str) -> str:

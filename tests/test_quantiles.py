@@ -46,3 +46,10 @@ def test_approx_rank_error(frame):
         assert len(ranks) > 0  # a value of the column
         target = p * (n - 1)
         assert min(abs(ranks - target)) <= 0.01 * n + 1
+
+
+def test_ranks_among_heavy_ties(spark):
+    df = spark.range(4000).selectExpr("cast(id % 2 AS double) AS even", "cast(id % 3 = 0 AS double) AS third", "cast(floor(id / 500) AS double) AS steps")
+    found = exact_quantiles(df, df.columns, [0.1, 0.5, 0.9], max_window=100, accuracy=100)
+    table = df.toPandas()
+    assert found == {c: table[c].quantile([0.1, 0.5, 0.9]).tolist() for c in df.columns}
