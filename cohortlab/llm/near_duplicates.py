@@ -2,7 +2,7 @@
 
 Documents with equal sets form a class and are compared once. Two similar sets must share one of
 their rarest shingles, so each class enters one tile for each of its rarest quarter and its size
-band. Within a tile, bitmap signatures of the sets bound the overlap of two classes from above; pairs
+band. Sets whose common part would have to start too late in that order leave the tile. Within a tile, bitmap signatures of the sets bound the overlap of two classes from above; pairs
 that pass are settled by intersecting the sorted sets themselves.
 
 Links are found in two turns. First each tile compares its members with one of them only, which joins
@@ -125,16 +125,40 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("doc_id", "key", "text"), kernel, "doc_id long, key long, n_shingles long, set_id long, signature array<long>, rare array<long>")
 
 
+def _tile_edges(tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each tile starts in the sorted ``tile``, and its number of members."""
+    first = np.flatnonzero(np.insert(tile[1:] != tile[:-1], 0, True)) if len(tile) else np.zeros(0, np.int64)
+    return first, np.diff(np.append(first, len(tile)))
+
+
+def _can_meet(tile: np.ndarray, size: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which members of each tile may be similar to another by way of the tile's shingle.
+
+    A similar pair counts in the tile of its first common shingle, in order of rarity. All that the two have in common
+    then lies from there on, which is ``reach`` shingles of each. That bounds the size of the partner. Pages that
+    share a template but differ in the rest fall out here, before any two of them are compared.
+    """
+    if not len(tile):
+        return np.zeros(0, bool)
+    first, members = _tile_edges(tile)
+    partner = (100 + SIMILARITY) * reach // SIMILARITY - size
+    largest, smallest = np.maximum.reduceat(partner, first), np.minimum.reduceat(size, first)
+    return (size <= np.repeat(largest, members)) & (partner >= np.repeat(smallest, members))
+
+
 def shared_tiles(sets: DataFrame) -> DataFrame:
     """(tile, set_id) of all tiles with two classes or more; tiles with equal members appear once."""
     total = sets.agg(F.sum(F.size("rare"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_ENTRIES))
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = batch.take(pa.array(np.unique(batch.column("set_id").to_numpy(), return_index=True)[1]))  # one of each class
         rare = batch.column("rare")
         count = rare.value_lengths().to_numpy(zero_copy_only=False)
         shingle = rare.flatten().to_numpy().view(np.uint64)
         owner, size = np.repeat(batch.column("set_id").to_numpy(), count), np.repeat(batch.column("n_shingles").to_numpy(), count)
+        reach = size - np.arange(len(shingle)) + np.repeat(np.cumsum(count) - count, count)  # shingles from this one on
+        size = size << 32 | reach
         bucket = (mix(shingle) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -146,18 +170,16 @@ def shared_tiles(sets: DataFrame) -> DataFrame:
         order = np.argsort(shingle)
         same = shingle[order][1:] == shingle[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)]  # shingles that occur twice
-        shingle, owner, size = shingle[order], owner[order], size[order]
+        shingle, owner, size, reach = shingle[order], owner[order], size[order] >> 32, size[order] & 0xFFFFFFFF
         # sizes of similar sets differ by a factor of 4/3 at most: they share a band or are in the next one
         band = np.floor(np.log(np.maximum(size, 1)) / np.log(4 / 3 + 1e-9)).astype(np.int64)
         tile = np.concatenate([mix(shingle + (band + 1 - k).astype(np.uint64)) for k in (0, 1)])
-        owner = np.tile(owner, 2)
+        owner, size, reach = np.tile(owner, 2), np.tile(size, 2), np.tile(reach, 2)
         order = np.lexsort((owner, tile))
+        order = order[np.insert((np.diff(tile[order]) != 0) | (np.diff(owner[order]) != 0), 0, True)] if len(order) else order
+        order = order[_can_meet(tile[order], size[order], reach[order])]
         tile, owner = tile[order], owner[order]
-        new = np.ones(len(tile), bool)
-        new[1:] = (tile[1:] != tile[:-1]) | (owner[1:] != owner[:-1])
-        tile, owner = tile[new], owner[new]
-        first = np.flatnonzero(np.insert(tile[1:] != tile[:-1], 0, True)) if len(tile) else np.zeros(0, np.int64)
-        members = np.diff(np.append(first, len(tile)))
+        first, members = _tile_edges(tile)
         name = mix(np.add.reduceat(mix(owner.view(np.uint64)), first)) if len(first) else np.zeros(0, np.uint64)
         keep = np.zeros(len(first), bool)
         keep[np.unique(name, return_index=True)[1]] = True

@@ -10,7 +10,7 @@ import pytest
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.decontaminate import find_passages
 from cohortlab.llm.fm_index import FMIndex
-from cohortlab.llm.near_duplicates import first_of_each_group, near_duplicates
+from cohortlab.llm.near_duplicates import describe_sets, first_of_each_group, near_duplicates, shared_tiles
 from cohortlab.llm.top_products import scaled_vectors, top_products
 
 DOCS = "doc_id long, text string"
@@ -58,6 +58,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert Counter(map(tuple, found.collect())) == brute_groups(rows)
 
 
+def template_pages(number, own):
+    """Made-up pages that share 36 words in a row and add words of their own."""
+    shared = " ".join(f"menu{i}" for i in range(36))
+    return [(i, shared + "".join(f" own{i}x{k}" for k in range(own(i)))) for i in range(number)]
+
+
+def test_pages_of_one_template_equal_brute_force(spark):
+    rows = template_pages(150, lambda i: i % 17)  # those with few words of their own are similar
+    found = near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert Counter(map(tuple, found.collect())) == brute_groups(rows)
+
+
+def test_pages_that_only_share_a_template_are_not_compared(spark):
+    rows = [(i, i, text) for i, text in template_pages(2000, lambda i: 8)]
+    assert shared_tiles(describe_sets(spark.createDataFrame(rows, "doc_id long, key long, text string"))).count() == 0
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
