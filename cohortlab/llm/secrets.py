@@ -27,7 +27,12 @@ HEX = r"[0-9a-f]{24,}+"
 #: strings that face the randomness tests; shorter ones leave the tests without power
 RANDOM_LENGTH = 24
 RANDOM = rf"[A-Za-z0-9+/_-]{{{RANDOM_LENGTH},}}+"
-HEX_ALPHABET = "0123456789abcdef"
+#: encodings of one case, tried in this order; whatever fits none is base64
+ENCODINGS = (
+    (r"^[0-9a-f]+$", "0123456789abcdef"),
+    (r"^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+)
 #: share of true random strings that the tests may turn away
 FALSE_REJECTIONS = 0.01
 #: share of ordinary strings among those reported as random
@@ -42,14 +47,18 @@ def _binned(bits: Column) -> Column:
 
 def _battery(match: Column, sources: list[Column]) -> Column:
     """(encoding, length band, bin, odd) of one string: the bins of its p-values as a random and as an ordinary string."""
-    plain = F.translate(match, "-_", "+/")
-    is_hex = F.lower(match).rlike("^[0-9a-f]+$")
-    size = F.when(is_hex, F.lit(16.0)).otherwise(F.lit(64.0))
+    one_case = F.when((F.lower(match) == match) | (F.upper(match) == match) | F.lower(match).rlike(ENCODINGS[0][0]), F.lower(match))
 
     def places(symbols: Column, alphabet: str) -> Column:  # in (0, 1)
         return F.transform(F.split(symbols, ""), lambda c: (F.instr(F.lit(alphabet), c) - 0.5) / len(alphabet))
 
-    scaled = F.when(is_hex, places(F.lower(match), HEX_ALPHABET)).otherwise(places(plain, SYMBOLS))
+    def by_encoding(choices: list[Column]) -> Column:
+        *known, other = choices
+        return F.coalesce(*[F.when(one_case.rlike(pattern), c) for (pattern, _), c in zip(ENCODINGS, known)], other)
+
+    alphabets = [alphabet for _, alphabet in ENCODINGS]
+    bits = by_encoding([F.lit(math.log2(len(a))) for a in [*alphabets, SYMBOLS]])
+    scaled = by_encoding([*(places(F.lower(match), a) for a in alphabets), places(F.translate(match, "-_", "+/"), SYMBOLS)])
     zero = F.struct(*(F.lit(0.0).alias(k) for k in ("n", "c0", "c1", "c2", "c3", "runs", "high", "dot")), F.lit(None).cast("double").alias("last"))
 
     def add(s: Column, x: Column) -> Column:
@@ -71,8 +80,8 @@ def _battery(match: Column, sources: list[Column]) -> Column:
         return _binned(-F.log2(F.greatest(p, F.lit(1e-12))))
 
     band = F.least(F.floor(F.log2(F.length(match)) * 2), F.lit(20)).cast("int")
-    odd = _binned(bits_against(match, F.log2(size), sources))
-    return F.struct(F.when(is_hex, 0).otherwise(1).alias("encoding"), band.alias("band"), F.aggregate(scaled, zero, add, verdict).alias("bin"), odd.alias("odd"))
+    odd = _binned(bits_against(match, bits, sources))
+    return F.struct(by_encoding([F.lit(i) for i in range(len(ENCODINGS) + 1)]).alias("encoding"), band.alias("band"), F.aggregate(scaled, zero, add, verdict).alias("bin"), odd.alias("odd"))
 
 
 def _first_rejected(bins: Counter[int], total: int, level: float) -> int:
@@ -88,7 +97,7 @@ def _first_rejected(bins: Counter[int], total: int, level: float) -> int:
 def rejection_levels(docs: DataFrame, sources: list[Column], level: float = FALSE_REJECTIONS) -> dict[tuple[int, int], tuple[int, int]]:
     """For each encoding and length band, the first bins that reject a string as random and as ordinary.
 
-    Counts come from every document; each of the at most 2 x 21 bands has a bounded number of bins.
+    Counts come from every document; each of the at most 4 x 21 bands has a bounded number of bins.
     """
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(RANDOM), F.lit(0))).alias("match"))
     counts = found.select(_battery(F.col("match"), sources).alias("b")).groupBy("b.encoding", "b.band", "b.bin", "b.odd").count()
