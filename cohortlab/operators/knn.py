@@ -1,11 +1,10 @@
 """Exact k-nearest-neighbour search and neighbour votes.
 
-Search is a blocked join: training rows are hashed into ``T`` blocks and query rows
-into ``Q`` blocks, each (query block, training block) pair is one co-group whose
-task computes exact Euclidean distances with NumPy (squared differences summed
-directly, so exact matches give exactly 0) and keeps a local top-k per query. A
-window over each query's ``T * k`` candidates then picks the global top-k. Memory
-per task is bounded by the block sizes; no pair list is ever materialized.
+Fitted rows of a proven small size are sent to every executor once, and each query row is
+compared where it lies. Larger tables are cut into cells: every row belongs to the nearest of
+a bounded number of anchor rows. A query first searches its own cell, whose k-th distance
+then rules out most other cells, so that query rows travel only to cells that may hold a
+nearer row. Cells are compared in parts of bounded size, so equal rows cannot fill one task.
 """
 
 from __future__ import annotations
@@ -17,41 +16,152 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.session import ship_code
+from cohortlab.session import cut_lineage, ship_code
 
-# Every training row is copied once per query block and every query row once per
-# training block, so large blocks keep the shuffle small; a task compares one block pair
-# (64M distances at these sizes) in chunks of 32 query rows (tens of MB of differences).
+SENT_NUMBERS = 4_000_000  # feature values sent to every executor at most (32 MB)
 TRAIN_BLOCK_ROWS = 8_000
 QUERY_BLOCK_ROWS = 8_000
-_CHUNK = 32
+MAX_ANCHORS = 1_024
+_CHUNK = 32  # query rows compared at once with one block of fitted rows
 DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does not break ties
+_SLACK = 1e-7  # cells this close to a query's bound are still searched, whatever the float noise
+
+_FOUND = "qid long, tid long, tl long, r double, d double"
+
+
+def _distances(a, b):
+    """Euclidean distances of all rows of ``a`` to all rows of ``b``; equal rows have exactly 0."""
+    diff = a[:, None, :] - b[None, :, :]
+    return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+
+
+def _matrix(column: pd.Series) -> np.ndarray:
+    return np.stack(column.to_numpy()).astype(np.float64)
+
+
+class _Fitted:
+    """Fitted rows in id order, searched block by block."""
+
+    def __init__(self, ids, x, labels):
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.x, self.labels = ids[order], x[order], labels[order]
+
+    def nearest(self, query_ids, query_x, k: int) -> pd.DataFrame:
+        """The k nearest rows of every query row by rounded distance, ties to the smaller id."""
+        rows, places, exact = [], [], []
+        for start in range(0, len(query_ids), _CHUNK):
+            chunk = query_x[start:start + _CHUNK]
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(chunk)
+            for first in range(0, len(self.ids), TRAIN_BLOCK_ROWS):
+                for i, d in enumerate(_distances(chunk, self.x[first:first + TRAIN_BLOCK_ROWS])):
+                    if len(d) > k:  # ties of the k-th distance stay until ids decide
+                        near = np.nonzero(d <= np.partition(d, k - 1)[k - 1] + 10.0 ** -DIST_DECIMALS)[0]
+                    else:
+                        near = np.arange(len(d))
+                    place, dist = np.append(best[i][0], near + first), np.append(best[i][1], d[near])
+                    keep = np.lexsort((place, np.round(dist, DIST_DECIMALS)))[:k]
+                    best[i] = place[keep], dist[keep]
+            for i, (place, dist) in enumerate(best):
+                rows.append(np.full(len(place), start + i))
+                places.append(place)
+                exact.append(dist)
+        rows, places, exact = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (rows, places, exact))
+        return pd.DataFrame({"qid": query_ids[rows], "tid": self.ids[places], "tl": self.labels[places],
+                             "r": np.round(exact.astype(np.float64), DIST_DECIMALS), "d": exact.astype(np.float64)})
+
+
+def _search_sent(train: DataFrame, query: DataFrame, k: int, n_query: int, query_rows: int) -> DataFrame:
+    """Neighbours from fitted rows that every executor holds; each query row moves once."""
+    rows = train.toPandas()
+    sent = train.sparkSession.sparkContext.broadcast(
+        _Fitted(rows["tid"].to_numpy(), _matrix(rows["tx"]), rows["tl"].astype("Int64").to_numpy())
+    )
+
+    def search(batches):
+        for batch in batches:
+            if len(batch):
+                yield sent.value.nearest(batch["qid"].to_numpy(), _matrix(batch["qx"]), k)
+
+    # Comparing costs far more than moving a row, so the queries are dealt out evenly.
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n_query / query_rows))
+    return query.repartition(tasks).mapInPandas(search, schema=_FOUND)
+
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("qid").orderBy("r", "tid")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
-def _local_topk(q_ids, q_x, t_ids, t_x, k):
-    """Exact top-k (rounded distance, then train id) of each query row against one block.
 
-    Returns (query positions, train positions, unrounded distances) as index arrays into the inputs.
+def _search_visits(cells: DataFrame, sizes: dict[int, int], visits: DataFrame, k: int, train_rows: int, query_rows: int) -> DataFrame:
+    """Each visiting query's nearest rows in every part of the cell it visits.
+
+    Cells are split by their own rows and by their visitors, so a task compares one bounded
+    block of each, and a cell is copied only as often as its visitors need.
     """
-    out_q, out_t, out_d = [], [], []
-    kk = min(k, len(t_ids))
-    if kk == 0 or len(q_ids) == 0:
-        return out_q, out_t, out_d
-    order = np.argsort(t_ids, kind="stable")
-    t_x = t_x[order]
-    for s in range(0, len(q_ids), _CHUNK):
-        qx = q_x[s:s + _CHUNK]
-        diff = qx[:, None, :] - t_x[None, :, :]
-        exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        for i in range(len(qx)):
-            row = np.round(exact[i], DIST_DECIMALS)
-            kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.nonzero(row <= kth)[0]  # ids ascending, since the block is sorted by id
-            sel = cand[np.argsort(row[cand], kind="stable")][:kk]
-            out_q.extend([s + i] * len(sel))
-            out_t.extend(order[sel].tolist())
-            out_d.extend(exact[i][sel].tolist())
-    return out_q, out_t, out_d
+    visitors = visits.groupBy("cell").count().collect()
+    counts = [(c, math.ceil(sizes[c] / train_rows), math.ceil(n / query_rows)) for c, n in visitors]
+
+    def dealt(rows, key, own, other):
+        parts = F.broadcast(rows.sparkSession.createDataFrame(counts, "cell int, train_parts int, query_parts int"))
+        part = F.pmod(F.xxhash64(key), F.col(f"{own}_parts")).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+        return rows.drop("away").join(parts, "cell").withColumn(own, part).withColumn(other, copies).groupBy("cell", "train", "query")
+
+    def compare(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or t.empty:
+            return pd.DataFrame({"qid": [], "tid": [], "tl": [], "r": [], "d": []})
+        fitted = _Fitted(t["tid"].to_numpy(), _matrix(t["tx"]), t["tl"].astype("Int64").to_numpy())
+        return fitted.nearest(q["qid"].to_numpy(), _matrix(q["qx"]), k)
+
+    return dealt(visits, "qid", "query", "train").cogroup(dealt(cells, "tid", "train", "query")).applyInPandas(compare, schema=_FOUND)
+
+
+def _search_cells(train: DataFrame, query: DataFrame, k: int, n_train: int, train_rows: int, query_rows: int) -> DataFrame:
+    """Neighbours by cells around anchors, for fitted rows too many to send."""
+    picked = train.orderBy(F.xxhash64("tid"), "tid").select("tx").limit(min(MAX_ANCHORS, math.ceil(n_train / train_rows)))
+    anchors = np.unique(_matrix(picked.toPandas()["tx"]), axis=0)
+    between = _distances(anchors, anchors)
+
+    def with_cell(column):
+        def assign(batches):
+            for batch in batches:
+                if len(batch):
+                    x = _matrix(batch[column])
+                    away = np.concatenate([_distances(x[i:i + _CHUNK], anchors) for i in range(0, len(x), _CHUNK)])
+                    yield batch.assign(cell=away.argmin(axis=1).astype(np.int32), away=away.min(axis=1))
+        return assign
+
+    cells = cut_lineage(train.mapInPandas(with_cell("tx"), schema="tid long, tx array<double>, tl long, cell int, away double"))
+    facts = cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("away").alias("low"), F.max("away").alias("high")).collect()
+    sizes = {r["cell"]: r["n"] for r in facts}
+    low, high = np.full(len(anchors), np.inf), np.full(len(anchors), -np.inf)  # a cell without rows is never near
+    for r in facts:
+        low[r["cell"]], high[r["cell"]] = r["low"], r["high"]
+
+    homes = cut_lineage(query.mapInPandas(with_cell("qx"), schema="qid long, qx array<double>, cell int, away double"))
+    at_home = cut_lineage(_best(_search_visits(cells, sizes, homes, k, train_rows, query_rows), k))
+    bounds = at_home.groupBy("qid").agg(F.when(F.count("*") == k, F.max("r")).alias("bound"))
+
+    def other_cells(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, home = _matrix(batch["qx"]), batch["cell"].to_numpy()
+            bound = batch["bound"].fillna(np.inf).to_numpy()[:, None]
+            away = np.concatenate([_distances(x[i:i + _CHUNK], anchors) for i in range(0, len(x), _CHUNK)])
+            # Rows of a cell lie between two distances from its anchor, and nearer to it than to the query's own.
+            ring = np.maximum(away - high, low - away)
+            apart = np.maximum(between[home], np.finfo(np.float64).tiny)
+            border = np.where(between[home] > 0, (away ** 2 - batch["away"].to_numpy()[:, None] ** 2) / (2 * apart), 0)
+            near = np.maximum(ring, border) * (1 - _SLACK) - _SLACK <= bound
+            near[np.arange(len(x)), home] = False
+            near[:, np.isinf(low)] = False
+            row, cell = np.nonzero(near)
+            yield pd.DataFrame({"qid": batch["qid"].to_numpy()[row], "qx": batch["qx"].to_numpy()[row], "cell": cell.astype(np.int32)})
+
+    visits = homes.join(bounds, "qid", "left").mapInPandas(other_cells, schema="qid long, qx array<double>, cell int")
+    elsewhere = _search_visits(cells, sizes, cut_lineage(visits), k, train_rows, query_rows)
+    return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
 
 def knn_join(
@@ -64,55 +174,34 @@ def knn_join(
     label: str | None = None,
     train_block_rows: int = TRAIN_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
+    sent_numbers: int = SENT_NUMBERS,
 ) -> DataFrame:
     """For each query row, its k nearest training rows by exact Euclidean distance.
 
     Returns (query_id, train_id, rank, distance), plus the training row's ``label`` when
     one is named; ranks run 1..k by distance (rounded to ``DIST_DECIMALS`` places), ties
-    to the smaller training id. The distance returned is not rounded, so that only equal rows have 0. If k exceeds the training rows, all are returned.
+    to the smaller training id. The distance returned is not rounded, so that only equal
+    rows have 0. If k exceeds the training rows, all are returned. Ids must be unique.
+
+    Training rows of up to ``sent_numbers`` feature values are sent to every executor;
+    more are searched by cells, with the same result.
     """
     ship_code()
-    n_train = train.count()
-    n_query = query.count()
-    T = max(1, math.ceil(n_train / train_block_rows))
-    Q = max(1, math.ceil(n_query / query_block_rows))
     lab = F.col(label).cast("long") if label else F.lit(None).cast("long")
-    t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).alias("tx"), lab.alias("tl"))
-    qy = query.select(F.col(query_id).cast("long").alias("qid"), F.col(features).alias("qx"))
-    # Both sides carry the block keys as int, so equal keys hash to the same partition.
-    t = t.withColumn("tb", F.pmod(F.xxhash64(F.lit(7), "tid"), F.lit(T)).cast("int")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(Q - 1)))
-    )
-    qy = qy.withColumn("qb", F.pmod(F.xxhash64(F.lit(11), "qid"), F.lit(Q)).cast("int")).withColumn(
-        "tb", F.explode(F.sequence(F.lit(0), F.lit(T - 1)))
-    )
-
-    def block(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qpdf) == 0 or len(tpdf) == 0:
-            return pd.DataFrame({"qid": [], "tid": [], "tl": [], "r": [], "d": []})
-        qx = np.stack(qpdf["qx"].to_numpy()).astype(np.float64)
-        tx = np.stack(tpdf["tx"].to_numpy()).astype(np.float64)
-        tids = tpdf["tid"].to_numpy()
-        a, b, c = _local_topk(qpdf["qid"].to_numpy(), qx, tids, tx, k)
-        a, b = np.asarray(a, dtype=np.int64), np.asarray(b, dtype=np.int64)
-        return pd.DataFrame({"qid": qpdf["qid"].to_numpy()[a] if len(a) else np.zeros(0, np.int64),
-                             "tid": tids[b] if len(b) else np.zeros(0, np.int64),
-                             "tl": tpdf["tl"].to_numpy()[b] if len(b) else np.zeros(0),
-                             "r": np.round(np.asarray(c, dtype=np.float64), DIST_DECIMALS),
-                             "d": np.asarray(c, dtype=np.float64)})
-
-    cand = (
-        qy.groupBy("qb", "tb")
-        .cogroup(t.groupBy("qb", "tb"))
-        .applyInPandas(block, schema="qid long, tid long, tl long, r double, d double")
-    )
-    w = Window.partitionBy("qid").orderBy("r", "tid")
-    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    t = train.select(F.col(train_id).cast("long").alias("tid"), F.col(features).cast("array<double>").alias("tx"), lab.alias("tl"))
+    qy = query.select(F.col(query_id).cast("long").alias("qid"), F.col(features).cast("array<double>").alias("qx"))
+    size = t.agg(F.count("*").alias("rows"), F.sum(F.size("tx")).alias("numbers")).first()
+    if not size["rows"]:
+        found = t.where("false").select(F.lit(0).cast("long").alias("qid"), "tid", "tl", F.lit(0.0).alias("r"), F.lit(0.0).alias("d"))
+    elif size["numbers"] <= sent_numbers:
+        found = _search_sent(t, qy, k, qy.count(), query_block_rows)
+    else:
+        found = _search_cells(t, qy, k, size["rows"], train_block_rows, query_block_rows).drop("rank")
     cols = [F.col("qid").alias("query_id"), F.col("tid").alias("train_id"), F.col("rank").cast("int").alias("rank"),
             F.col("d").alias("distance")]
     if label:
         cols.append(F.col("tl").alias("label"))
-    return ranked.select(*cols)
+    return _best(found, k).select(*cols)
 
 
 def neighbour_votes(neighbours: DataFrame, n_classes: int, weights: str = "uniform") -> DataFrame:

@@ -36,10 +36,11 @@ def _brute(tr, q, k):
     return out
 
 
+@pytest.mark.parametrize("sent", [K.SENT_NUMBERS, 0])
 @pytest.mark.parametrize("blocks", [(10_000, 10_000), (17, 4), (17, 10_000), (10_000, 4)])
-def test_knn_join_equals_brute_force(points, blocks):
+def test_knn_join_equals_brute_force(points, blocks, sent):
     tr, q, _, train, query = points
-    got = K.knn_join(train, query, 7, train_block_rows=blocks[0], query_block_rows=blocks[1]).collect()
+    got = K.knn_join(train, query, 7, train_block_rows=blocks[0], query_block_rows=blocks[1], sent_numbers=sent).collect()
     exp = _brute(tr, q, 7)
     for qid, nb in exp.items():
         mine = sorted([r for r in got if r["query_id"] == qid], key=lambda r: r["rank"])
@@ -53,6 +54,33 @@ def test_k_above_training_size(points, spark):
     assert got.count() == 6
 
 
+def test_queries_skip_far_cells_and_equal_rows_are_split(spark):
+    # Four far clusters, and one vector that a third of the rows share.
+    rng = np.random.default_rng(8)
+    near = np.repeat(np.eye(4) * 100, 50, axis=0) + rng.normal(size=(200, 4))
+    rows = np.concatenate([near, np.tile([50.0, 50, 0, 0], (100, 1))])
+    asked = rows[::15]
+    schema = "id long, features array<double>"
+    train = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], schema)
+    query = spark.createDataFrame([(100 + i, r.tolist()) for i, r in enumerate(asked)], schema)
+    visited = []
+    search = K._search_visits
+
+    def counted(cells, sizes, visits, *rest):
+        visited.append((visits.count(), len(sizes)))
+        return search(cells, sizes, visits, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(K, "_search_visits", counted)
+        got = K.knn_join(train, query, 7, train_block_rows=20, sent_numbers=0).collect()
+    found = {}
+    for r in sorted(got, key=lambda r: (r.query_id, r["rank"])):
+        found.setdefault(r.query_id, []).append(r.train_id)
+    assert found == {i: [t for t, _ in near] for i, near in _brute(rows, asked, 7).items()}
+    (home, cells), (elsewhere, _) = visited
+    assert home == len(asked) and elsewhere < len(asked) * (cells - 1) / 2
+
+
 def test_votes(points):
     tr, q, lab, train, query = points
     nb = K.knn_join(train, query, 7, label="code")
@@ -178,7 +206,7 @@ def test_knn_join_block_pairs_meet_across_partitions(spark, points, blocks):
     old = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        got = K.knn_join(train, query, 7, train_block_rows=blocks[0], query_block_rows=blocks[1]).collect()
+        got = K.knn_join(train, query, 7, train_block_rows=blocks[0], query_block_rows=blocks[1], sent_numbers=0).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
     exp = _brute(tr, q, 7)
