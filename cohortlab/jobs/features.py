@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.encode import LabelCodes, OneHot, distinct_labels
+from cohortlab.operators.encode import LabelCodes, OneHot, code_table, distinct_labels, with_codes
 from cohortlab.operators.impute import MedianImputer
 from cohortlab.operators.metrics import argmax_position
 from cohortlab.operators.scale import Standardizer, assemble_features as assemble
@@ -50,16 +50,14 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class codes learned in sorted order on training rows and applied to all labelled rows."""
     df = _blood(spark, data_dir)
-    codes = LabelCodes.fit_sorted(df.filter(F.col("split") == "train"), "Class")
-    lab = df.filter(F.col("Class").isNotNull())
-    return lab.select("sample_id", "split", codes.code_of("Class").alias("code"))
+    codes = code_table(df.filter(F.col("split") == "train"), "Class")
+    return with_codes(df.filter(F.col("Class").isNotNull()), "Class", codes).select("sample_id", "split", "code")
 
 
 def encode_labels_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class codes in order of first appearance along sample_id in the training rows."""
     df = _blood(spark, data_dir)
-    _, rows = LabelCodes.fit_first_seen(df.filter(F.col("split") == "train"), "Class", "sample_id")
-    return spark.createDataFrame(rows, "label string, code int, first_sample_id bigint")
+    return code_table(df.filter(F.col("split") == "train"), "Class", "sample_id")
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
