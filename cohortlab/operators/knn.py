@@ -1,14 +1,18 @@
 """Exact k-nearest-neighbour search and neighbour votes.
 
 Fitted rows of a proven small size are sent to every executor once, and each query row is
-compared where it lies. Larger tables are cut into cells: every row belongs to the nearest of
-a bounded number of anchor rows. A query first searches its own cell, whose k-th distance
-then rules out most other cells, so that query rows travel only to cells that may hold a
+compared where it lies. Larger tables are cut into cells of rows that lie together. A query
+first searches its own cell, whose k-th distance then rules out the cells that cannot hold a
 nearer row. Cells are compared in parts of bounded size, so equal rows cannot fill one task.
+
+Within a task the fitted rows are cut further, into leaves. Distances to a leaf come from one
+matrix product in single precision; rows that it cannot rule out, its rounding error included,
+are measured again in double precision, so that the result is exact.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -19,68 +23,162 @@ from pyspark.sql import functions as F
 from cohortlab.session import cut_lineage, ship_code
 
 SENT_NUMBERS = 4_000_000  # feature values sent to every executor at most (32 MB)
-TRAIN_BLOCK_ROWS = 8_000
-QUERY_BLOCK_ROWS = 8_000
-MAX_ANCHORS = 1_024
-_CHUNK = 32  # query rows compared at once with one block of fitted rows
+BLOCK_ROWS = (8_000, 200_000)  # least and most rows of either side that a task compares, unless given
+MAX_CELLS = 1_024
+SAMPLE_ROWS = 20_000  # fitted rows from which the cells are learned
 DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does not break ties
-_SLACK = 1e-7  # cells this close to a query's bound are still searched, whatever the float noise
+_LEAF_ROWS = 256
+_CHUNK = 2_048  # query rows compared at once with one leaf
+_PAIRS = 2_000_000  # possible neighbours kept until they are measured
+_SLACK = 1e-7  # groups this close to a query's bound are still searched, whatever the float noise
 
 _FOUND = "qid long, tid long, tl long, r double, d double"
 
 
-def _distances(a, b):
-    """Euclidean distances of all rows of ``a`` to all rows of ``b``; equal rows have exactly 0."""
-    diff = a[:, None, :] - b[None, :, :]
-    return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-
-
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
+def _cut_apart(x: np.ndarray, most: int) -> tuple[list[np.ndarray], list[tuple[int, int, float]]]:
+    """Up to ``most`` groups of rows that lie together, and the cuts that made them.
+
+    A cut (group, column, value) moves the group's rows above the value into a new group. The
+    largest group is cut next, near the mean of its most spread column. Equal rows stay together.
+    """
+    groups, cuts = [np.arange(len(x))], []
+    waiting = [(-len(x), 0)]
+    while waiting and len(groups) < most:
+        group = heapq.heappop(waiting)[1]
+        rows = groups[group]
+        part = x[rows]
+        wide = int(np.abs(part - part.mean(axis=0)).mean(axis=0).argmax())
+        column = part[:, wide]
+        lower = column[column < column.max()]
+        if not len(lower):
+            continue
+        value = float(min(np.clip(column.mean(), *np.quantile(column, [0.25, 0.75])), lower.max()))
+        cuts.append((group, wide, value))
+        groups[group] = rows[column <= value]
+        groups.append(rows[~(column <= value)])
+        for g in (group, len(groups) - 1):
+            heapq.heappush(waiting, (-len(groups[g]), g))
+    return groups, cuts
+
+
+def _group_of(x: np.ndarray, cuts) -> np.ndarray:
+    """The group of each row by the cuts of :func:`_cut_apart`."""
+    group = np.zeros(len(x), np.int32)
+    for new, (old, column, value) in enumerate(cuts, start=1):
+        group[(group == old) & ~(x[:, column] <= value)] = new
+    return group
+
+
+def _gaps(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of each row to each box, given by its least and greatest values."""
+    out = np.zeros((len(x), len(low)))
+    for j in range(x.shape[1]):
+        value = x[:, j, None]
+        gap = np.maximum(low[:, j] - value, value - high[:, j])
+        np.maximum(gap, 0, out=gap)
+        out += np.square(gap, out=gap)
+    return out
+
+
 class _Fitted:
-    """Fitted rows in id order, searched block by block."""
+    """Fitted rows in leaves, of which a query skips those too far away."""
 
-    def __init__(self, ids, x, labels):
+    def __init__(self, ids, x, labels, k: int):
         order = np.argsort(ids, kind="stable")
+        # Ties go to smaller ids, so of equal rows only the first k can be neighbours.
+        order = order[pd.DataFrame(x[order]).groupby(list(range(x.shape[1])), sort=False, dropna=False).cumcount().to_numpy() < k]
         self.ids, self.x, self.labels = ids[order], x[order], labels[order]
-
-    def nearest(self, query_ids, query_x, k: int) -> pd.DataFrame:
-        """The k nearest rows of every query row by rounded distance, ties to the smaller id."""
-        rows, places, exact = [], [], []
+        self.k = min(k, len(order))
+        self.leaves = _cut_apart(self.x, math.ceil(len(order) / _LEAF_ROWS))[0]
+        self.low = np.stack([self.x[rows].min(axis=0) for rows in self.leaves])
+        self.high = np.stack([self.x[rows].max(axis=0) for rows in self.leaves])
+        self.centers = (self.low + self.high) / 2
+        self.factors, self.radii = [], []
+        for rows, center in zip(self.leaves, self.centers):
+            t = self.x[rows] - center
+            norms = np.einsum("ij,ij->i", t, t)
+            self.factors.append(np.vstack([-2 * t.T, norms]).astype(np.float32))
+            self.radii.append(math.sqrt(norms.max()))
+
+    def nearest(self, query_ids, query_x, bounds=None) -> pd.DataFrame:
+        """The k nearest rows of every query row by rounded distance, ties to the smaller id.
+
+        Rows farther than a query's bound may be left out.
+        """
+        bounds = np.full(len(query_ids), np.inf) if bounds is None else bounds
+        found = []
         for start in range(0, len(query_ids), _CHUNK):
-            chunk = query_x[start:start + _CHUNK]
-            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(chunk)
-            for first in range(0, len(self.ids), TRAIN_BLOCK_ROWS):
-                for i, d in enumerate(_distances(chunk, self.x[first:first + TRAIN_BLOCK_ROWS])):
-                    if len(d) > k:  # ties of the k-th distance stay until ids decide
-                        near = np.nonzero(d <= np.partition(d, k - 1)[k - 1] + 10.0 ** -DIST_DECIMALS)[0]
-                    else:
-                        near = np.arange(len(d))
-                    place, dist = np.append(best[i][0], near + first), np.append(best[i][1], d[near])
-                    keep = np.lexsort((place, np.round(dist, DIST_DECIMALS)))[:k]
-                    best[i] = place[keep], dist[keep]
-            for i, (place, dist) in enumerate(best):
-                rows.append(np.full(len(place), start + i))
-                places.append(place)
-                exact.append(dist)
-        rows, places, exact = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (rows, places, exact))
-        return pd.DataFrame({"qid": query_ids[rows], "tid": self.ids[places], "tl": self.labels[places],
-                             "r": np.round(exact.astype(np.float64), DIST_DECIMALS), "d": exact.astype(np.float64)})
+            row, place, exact = self._search(query_x[start:start + _CHUNK], bounds[start:start + _CHUNK])
+            found.append((row + start, place, exact))
+        row, place, exact = (np.concatenate(v) for v in zip(*found))
+        return pd.DataFrame({"qid": query_ids[row], "tid": self.ids[place], "tl": self.labels[place],
+                             "r": np.round(exact, DIST_DECIMALS), "d": exact})
+
+    def _search(self, x, bounds):
+        best = np.repeat(np.square(bounds + 10.0 ** -DIST_DECIMALS)[:, None], self.k, axis=1)  # squared, never too small
+        limit = best[:, 0].copy()
+        gaps = _gaps(x, self.low, self.high) * (1 - _SLACK) - _SLACK ** 2
+        own = gaps.argmin(axis=1)
+        error = 2 * (x.shape[1] + 8) * np.finfo(np.float32).eps
+        kept, pairs = [], 0
+        # The nearest leaf comes first, since its distances rule out most others.
+        for leaf, at_home in [(i, True) for i in range(len(self.leaves))] + [(i, False) for i in range(len(self.leaves))]:
+            rows = np.nonzero((gaps[:, leaf] <= limit) & ((own == leaf) == at_home))[0]
+            if not len(rows):
+                continue
+            q = x[rows] - self.centers[leaf]
+            norms = np.einsum("ij,ij->i", q, q)
+            reach = np.sqrt(norms) + self.radii[leaf]
+            slack = error * reach ** 2 + 4 * 10.0 ** -DIST_DECIMALS * reach + 10.0 ** (-2 * DIST_DECIMALS)
+            about = np.hstack([q, np.ones((len(q), 1))]).astype(np.float32) @ self.factors[leaf]
+            most = limit[rows] - norms + slack
+            hit = np.nonzero(about.min(axis=1) <= most)[0]
+            if not len(hit):
+                continue
+            about, rows = about[hit].astype(np.float64), rows[hit]
+            i, j = np.nonzero(about <= most[hit, None])
+            kept.append((rows[i], self.leaves[leaf][j], about[i, j] + (norms - slack)[hit][i]))
+            nearer = np.hstack([best[rows], about + (norms + slack)[hit, None]])
+            best[rows] = np.partition(nearer, self.k - 1, axis=1)[:, :self.k]
+            limit[rows] = best[rows].max(axis=1)
+            pairs += len(i)
+            if pairs > _PAIRS:
+                kept = [self._measured(x, kept, limit)]
+                pairs = len(kept[0][0])
+        row, place, squares = self._measured(x, kept, limit) if kept else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        return row, place, np.sqrt(squares)
+
+    def _measured(self, x, kept, limit):
+        """The k nearest of the kept pairs (query row, fitted row, least square) with their exact squares."""
+        row, place, least = (np.concatenate(v) for v in zip(*kept))
+        near = least <= limit[row]
+        row, place = row[near], place[near]
+        squares = np.empty(len(row))
+        for i in range(0, len(row), 100_000):
+            diff = x[row[i:i + 100_000]] - self.x[place[i:i + 100_000]]
+            squares[i:i + 100_000] = np.einsum("ij,ij->i", diff, diff)
+        order = np.lexsort((place, np.round(np.sqrt(squares), DIST_DECIMALS), row))
+        row, place, squares = row[order], place[order], squares[order]
+        first = np.searchsorted(row, row)
+        keep = np.arange(len(row)) - first < self.k
+        return row[keep], place[keep], squares[keep]
 
 
 def _search_sent(train: DataFrame, query: DataFrame, k: int, n_query: int, query_rows: int) -> DataFrame:
     """Neighbours from fitted rows that every executor holds; each query row moves once."""
     rows = train.toPandas()
     sent = train.sparkSession.sparkContext.broadcast(
-        _Fitted(rows["tid"].to_numpy(), _matrix(rows["tx"]), rows["tl"].astype("Int64").to_numpy())
+        _Fitted(rows["tid"].to_numpy(), _matrix(rows["tx"]), rows["tl"].astype("Int64").to_numpy(), k)
     )
 
     def search(batches):
         for batch in batches:
             if len(batch):
-                yield sent.value.nearest(batch["qid"].to_numpy(), _matrix(batch["qx"]), k)
+                yield sent.value.nearest(batch["qid"].to_numpy(), _matrix(batch["qx"]))
 
     # Comparing costs far more than moving a row, so the queries are dealt out evenly.
     tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n_query / query_rows))
@@ -100,70 +198,75 @@ def _search_visits(cells: DataFrame, sizes: dict[int, int], visits: DataFrame, k
     """
     visitors = visits.groupBy("cell").count().collect()
     counts = [(c, math.ceil(sizes[c] / train_rows), math.ceil(n / query_rows)) for c, n in visitors]
+    # Blocks take long to compare for their size, so they are spread over more tasks than their bytes ask for.
+    tasks = min(2_000, max(1, 3 * sum(t * v for _, t, v in counts)))
 
     def dealt(rows, key, own, other):
         parts = F.broadcast(rows.sparkSession.createDataFrame(counts, "cell int, train_parts int, query_parts int"))
         part = F.pmod(F.xxhash64(key), F.col(f"{own}_parts")).cast("int")
         copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
-        return rows.drop("away").join(parts, "cell").withColumn(own, part).withColumn(other, copies).groupBy("cell", "train", "query")
+        blocks = rows.join(parts, "cell").withColumn(own, part).withColumn(other, copies).drop("train_parts", "query_parts")
+        return blocks.repartition(tasks, "cell", "train", "query").groupBy("cell", "train", "query")
 
     def compare(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         if q.empty or t.empty:
             return pd.DataFrame({"qid": [], "tid": [], "tl": [], "r": [], "d": []})
-        fitted = _Fitted(t["tid"].to_numpy(), _matrix(t["tx"]), t["tl"].astype("Int64").to_numpy())
-        return fitted.nearest(q["qid"].to_numpy(), _matrix(q["qx"]), k)
+        fitted = _Fitted(t["tid"].to_numpy(), _matrix(t["tx"]), t["tl"].astype("Int64").to_numpy(), k)
+        return fitted.nearest(q["qid"].to_numpy(), _matrix(q["qx"]), q["bound"].fillna(np.inf).to_numpy(np.float64))
 
     return dealt(visits, "qid", "query", "train").cogroup(dealt(cells, "tid", "train", "query")).applyInPandas(compare, schema=_FOUND)
 
 
 def _search_cells(train: DataFrame, query: DataFrame, k: int, n_train: int, train_rows: int, query_rows: int) -> DataFrame:
-    """Neighbours by cells around anchors, for fitted rows too many to send."""
-    picked = train.orderBy(F.xxhash64("tid"), "tid").select("tx").limit(min(MAX_ANCHORS, math.ceil(n_train / train_rows)))
-    anchors = np.unique(_matrix(picked.toPandas()["tx"]), axis=0)
-    between = _distances(anchors, anchors)
+    """Neighbours by cells, for fitted rows too many to send."""
+    picked = _matrix(train.orderBy(F.xxhash64("tid"), "tid").select("tx").limit(SAMPLE_ROWS).toPandas()["tx"])
+    cuts = _cut_apart(picked, min(MAX_CELLS, math.ceil(n_train / train_rows)))[1]
 
     def with_cell(column):
         def assign(batches):
             for batch in batches:
                 if len(batch):
-                    x = _matrix(batch[column])
-                    away = np.concatenate([_distances(x[i:i + _CHUNK], anchors) for i in range(0, len(x), _CHUNK)])
-                    yield batch.assign(cell=away.argmin(axis=1).astype(np.int32), away=away.min(axis=1))
+                    yield batch.assign(cell=_group_of(_matrix(batch[column]), cuts))
         return assign
 
-    cells = cut_lineage(train.mapInPandas(with_cell("tx"), schema="tid long, tx array<double>, tl long, cell int, away double"))
-    facts = cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("away").alias("low"), F.max("away").alias("high")).collect()
+    cells = cut_lineage(train.mapInPandas(with_cell("tx"), schema="tid long, tx array<double>, tl long, cell int"))
+    columns = range(picked.shape[1])
+    facts = cells.groupBy("cell").agg(
+        F.count("*").alias("n"),
+        F.array(*[F.min(F.get("tx", F.lit(j))) for j in columns]).alias("low"),
+        F.array(*[F.max(F.get("tx", F.lit(j))) for j in columns]).alias("high"),
+    ).collect()
     sizes = {r["cell"]: r["n"] for r in facts}
-    low, high = np.full(len(anchors), np.inf), np.full(len(anchors), -np.inf)  # a cell without rows is never near
-    for r in facts:
-        low[r["cell"]], high[r["cell"]] = r["low"], r["high"]
+    filled = np.array([r["cell"] for r in facts], np.int32)
+    low, high = (np.array([r[side] for r in facts], np.float64) for side in ("low", "high"))
 
-    homes = cut_lineage(query.mapInPandas(with_cell("qx"), schema="qid long, qx array<double>, cell int, away double"))
-    at_home = cut_lineage(_best(_search_visits(cells, sizes, homes, k, train_rows, query_rows), k))
+    homes = cut_lineage(query.mapInPandas(with_cell("qx"), schema="qid long, qx array<double>, cell int"))
+    unbounded = homes.withColumn("bound", F.lit(None).cast("double"))
+    at_home = cut_lineage(_best(_search_visits(cells, sizes, unbounded, k, train_rows, query_rows), k))
     bounds = at_home.groupBy("qid").agg(F.when(F.count("*") == k, F.max("r")).alias("bound"))
 
     def other_cells(batches):
         for batch in batches:
-            if not len(batch):
-                continue
-            x, home = _matrix(batch["qx"]), batch["cell"].to_numpy()
-            bound = batch["bound"].fillna(np.inf).to_numpy()[:, None]
-            away = np.concatenate([_distances(x[i:i + _CHUNK], anchors) for i in range(0, len(x), _CHUNK)])
-            # Rows of a cell lie between two distances from its anchor, and nearer to it than to the query's own.
-            ring = np.maximum(away - high, low - away)
-            apart = np.maximum(between[home], np.finfo(np.float64).tiny)
-            border = np.where(between[home] > 0, (away ** 2 - batch["away"].to_numpy()[:, None] ** 2) / (2 * apart), 0)
-            near = np.maximum(ring, border) * (1 - _SLACK) - _SLACK <= bound
-            near[np.arange(len(x)), home] = False
-            near[:, np.isinf(low)] = False
-            row, cell = np.nonzero(near)
-            yield pd.DataFrame({"qid": batch["qid"].to_numpy()[row], "qx": batch["qx"].to_numpy()[row], "cell": cell.astype(np.int32)})
-
-    visits = homes.join(bounds, "qid", "left").mapInPandas(other_cells, schema="qid long, qx array<double>, cell int")
+            for start in range(0, len(batch), _CHUNK):
+                part = batch.iloc[start:start + _CHUNK]
+                bound = part["bound"].fillna(np.inf).to_numpy(np.float64)
+                gaps = np.sqrt(_gaps(_matrix(part["qx"]), low, high))
+                near = gaps * (1 - _SLACK) - _SLACK <= bound[:, None]
+                row, cell = np.nonzero(near & (filled != part["cell"].to_numpy()[:, None]))
+                yield pd.DataFrame({"qid": part["qid"].to_numpy()[row], "qx": part["qx"].to_numpy()[row],
+                                    "cell": filled[cell], "bound": bound[row]})
+
+    visits = homes.join(bounds, "qid", "left").mapInPandas(other_cells, schema="qid long, qx array<double>, cell int, bound double")
     elsewhere = _search_visits(cells, sizes, cut_lineage(visits), k, train_rows, query_rows)
     return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
 
+def _block_rows(n_train: int, n_query: int, parallelism: int) -> int:
+    """Rows of a block, so that every core gets several pairs of blocks and rows are copied no more than that needs."""
+    least, most = BLOCK_ROWS
+    return min(most, max(least, math.isqrt(n_train * n_query // (8 * parallelism))))
+
+
 def knn_join(
     train: DataFrame,
     query: DataFrame,
@@ -172,8 +275,8 @@ def knn_join(
     query_id: str = "id",
     features: str = "features",
     label: str | None = None,
-    train_block_rows: int = TRAIN_BLOCK_ROWS,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
+    train_block_rows: int | None = None,
+    query_block_rows: int | None = None,
     sent_numbers: int = SENT_NUMBERS,
 ) -> DataFrame:
     """For each query row, its k nearest training rows by exact Euclidean distance.
@@ -193,10 +296,13 @@ def knn_join(
     size = t.agg(F.count("*").alias("rows"), F.sum(F.size("tx")).alias("numbers")).first()
     if not size["rows"]:
         found = t.where("false").select(F.lit(0).cast("long").alias("qid"), "tid", "tl", F.lit(0.0).alias("r"), F.lit(0.0).alias("d"))
-    elif size["numbers"] <= sent_numbers:
-        found = _search_sent(t, qy, k, qy.count(), query_block_rows)
     else:
-        found = _search_cells(t, qy, k, size["rows"], train_block_rows, query_block_rows).drop("rank")
+        n_query = qy.count()
+        rows = _block_rows(size["rows"], n_query, t.sparkSession.sparkContext.defaultParallelism)
+        if size["numbers"] <= sent_numbers:
+            found = _search_sent(t, qy, k, n_query, query_block_rows or rows)
+        else:
+            found = _search_cells(t, qy, k, size["rows"], train_block_rows or rows, query_block_rows or rows).drop("rank")
     cols = [F.col("qid").alias("query_id"), F.col("tid").alias("train_id"), F.col("rank").cast("int").alias("rank"),
             F.col("d").alias("distance")]
     if label:

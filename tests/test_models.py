@@ -1,6 +1,8 @@
 """kNN against brute force, PCA against NumPy, the network kernel against finite differences,
 and FedAvg against NumPy."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -81,6 +83,21 @@ def test_queries_skip_far_cells_and_equal_rows_are_split(spark):
     assert home == len(asked) and elsewhere < len(asked) * (cells - 1) / 2
 
 
+def test_search_costs_less_than_measuring_every_pair():
+    rng = np.random.default_rng(9)
+    rows, asked = rng.normal(size=(40_000, 20)) + 1000, rng.normal(size=(2_000, 20)) + 1000
+    rows[5:60] = asked[0]  # equal rows, of which the smallest ids come first
+    start = time.process_time()
+    got = K._Fitted(np.arange(len(rows)), rows, np.zeros(len(rows), int), 7).nearest(np.arange(len(asked)), asked)
+    taken = time.process_time() - start
+    start = time.process_time()
+    plain = np.stack([np.sqrt(((rows - a) ** 2).sum(axis=1)) for a in asked[:100]])
+    every_pair = (time.process_time() - start) * len(asked) / len(plain)
+    order = np.argsort(np.round(plain, K.DIST_DECIMALS), axis=1, kind="stable")[:, :7]
+    assert (got["tid"].to_numpy().reshape(-1, 7)[:100] == order).all()
+    assert taken < every_pair / 3
+
+
 def test_votes(points):
     tr, q, lab, train, query = points
     nb = K.knn_join(train, query, 7, label="code")
