@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortlab.operators import quantiles
 from cohortlab.operators.quantiles import approx_quantiles, exact_quantiles, exact_medians
 
 
@@ -53,3 +54,19 @@ def test_ranks_among_heavy_ties(spark):
     found = exact_quantiles(df, df.columns, [0.1, 0.5, 0.9], max_window=100, accuracy=100)
     table = df.toPandas()
     assert found == {c: table[c].quantile([0.1, 0.5, 0.9]).tolist() for c in df.columns}
+
+
+def test_ranks_of_one_column_share_a_small_sketch(spark):
+    df = spark.range(3000).selectExpr("cast(id AS double) AS x", "cast(id * 2 AS double) AS y")
+    sketches = []
+    sketch = quantiles.F.percentile_approx
+
+    def counted(value, wanted, accuracy):
+        sketches.append(accuracy)
+        return sketch(value, wanted, accuracy)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quantiles.F, "percentile_approx", counted)
+        found = exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75], max_window=200)
+    assert found == {"x": [749.75, 1499.5, 2249.25], "y": [1499.5, 2999.0, 4498.5]}
+    assert len(sketches) == 2 and max(sketches) <= 1_000
