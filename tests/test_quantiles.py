@@ -70,3 +70,11 @@ def test_ranks_of_one_column_share_a_small_sketch(spark):
         found = exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75], max_window=200)
     assert found == {"x": [749.75, 1499.5, 2249.25], "y": [1499.5, 2999.0, 4498.5]}
     assert len(sketches) == 2 and max(sketches) <= 1_000
+
+
+def test_groups_of_partitions_are_sketched_apart(spark):
+    df = spark.range(0, 6000, 1, 40).selectExpr("cast(id AS double) AS x")  # each partition holds a range of its own
+    groups = quantiles.sketch_points(df, [("x", None, None), ("x", 100.0, 199.0)], 1_000)
+    assert len(groups) == quantiles.SKETCH_GROUPS
+    assert [sum(g[n] for g in groups) for n in ("n0", "n1")] == [6000, 100]
+    assert exact_quantiles(df, ["x"], [0.0, 0.25, 0.5, 1.0], max_window=300) == {"x": [0.0, 1499.75, 2999.5, 5999.0]}
