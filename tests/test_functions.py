@@ -16,7 +16,7 @@ from cohortlab.functions.text import (
     strip_text,
     title_case,
 )
-from cohortlab.operators.columns import normalize_names, normalized_names
+from cohortlab.operators.columns import empty_columns, normalize_names, normalized_names
 
 ODD_TEXT = [
     "center-5", "CENTER-5 ", "\tCenter-5", "center-a", "o'neil", " male", "FEMALE", "f", "?", "unknown",
@@ -94,3 +94,9 @@ def test_normalize_names_and_collision(spark):
         normalized_names(["a b", "A_b"])
     df = spark.createDataFrame([(1, 2)], "`glszm zone-variance` int, `x.y` int")
     assert normalize_names(df).columns == ["glszm_zone_variance", "x.y"]
+
+
+def test_only_columns_without_early_values_are_read_to_the_end(spark):
+    late = "if(id = 49999, 1.0, double('NaN')) AS late"
+    df = spark.range(0, 50_000, 1, 2).selectExpr("if(id = 49998, raise_error('read to the end'), id) AS early", late, "cast(null AS int) AS never")
+    assert empty_columns(df) == ["never"]
