@@ -125,6 +125,9 @@ class _Fitted:
         own = gaps.argmin(axis=1)
         error = 2 * (x.shape[1] + 8) * np.finfo(np.float32).eps
         kept, pairs = [], 0
+        # All products go to the same memory, which saves taking new pages for each.
+        moved = np.ones((len(x), x.shape[1] + 1), np.float32)
+        room = np.empty(len(x) * max(map(len, self.leaves)), np.float32)
         # The nearest leaf comes first, since its distances rule out most others.
         for leaf, at_home in [(i, True) for i in range(len(self.leaves))] + [(i, False) for i in range(len(self.leaves))]:
             rows = np.nonzero((gaps[:, leaf] <= limit) & ((own == leaf) == at_home))[0]
@@ -134,15 +137,23 @@ class _Fitted:
             norms = np.einsum("ij,ij->i", q, q)
             reach = np.sqrt(norms) + self.radii[leaf]
             slack = error * reach ** 2 + 4 * 10.0 ** -DIST_DECIMALS * reach + 10.0 ** (-2 * DIST_DECIMALS)
-            about = np.hstack([q, np.ones((len(q), 1))]).astype(np.float32) @ self.factors[leaf]
+            moved[:len(q), :-1] = q
+            size = len(self.leaves[leaf])
+            about = np.matmul(moved[:len(q)], self.factors[leaf], out=room[:len(q) * size].reshape(len(q), size))
             most = limit[rows] - norms + slack
+            most = np.nextafter(most.astype(np.float32), np.float32(np.inf))  # compared in single precision, never too small
             hit = np.nonzero(about.min(axis=1) <= most)[0]
             if not len(hit):
                 continue
-            about, rows = about[hit].astype(np.float64), rows[hit]
+            about, rows = about[hit], rows[hit]
             i, j = np.nonzero(about <= most[hit, None])
-            kept.append((rows[i], self.leaves[leaf][j], about[i, j] + (norms - slack)[hit][i]))
-            nearer = np.hstack([best[rows], about + (norms + slack)[hit, None]])
+            square = about[i, j].astype(np.float64)
+            kept.append((rows[i], self.leaves[leaf][j], square + (norms - slack)[hit][i]))
+            # Only what was found can lower a bound, so the rest of the leaf is not sorted.
+            place = np.arange(len(i)) - np.searchsorted(i, i)
+            nearer = np.full((len(rows), self.k + place.max() + 1), np.inf)
+            nearer[:, :self.k] = best[rows]
+            nearer[i, self.k + place] = square + (norms + slack)[hit][i]
             best[rows] = np.partition(nearer, self.k - 1, axis=1)[:, :self.k]
             limit[rows] = best[rows].max(axis=1)
             pairs += len(i)
