@@ -27,7 +27,7 @@ BLOCK_ROWS = (8_000, 200_000)  # least and most rows of either side that a task
 MAX_CELLS = 1_024
 SAMPLE_ROWS = 20_000  # fitted rows from which the cells are learned
 DIST_DECIMALS = 9  # distances are ranked after rounding, so float noise does not break ties
-_LEAF_ROWS = 256
+_LEAF_ROWS = 512
 _CHUNK = 2_048  # query rows compared at once with one leaf
 _PAIRS = 2_000_000  # possible neighbours kept until they are measured
 _SLACK = 1e-7  # groups this close to a query's bound are still searched, whatever the float noise
@@ -74,13 +74,15 @@ def _group_of(x: np.ndarray, cuts) -> np.ndarray:
 
 
 def _gaps(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Squared distance of each row to each box, given by its least and greatest values."""
-    out = np.zeros((len(x), len(low)))
-    for j in range(x.shape[1]):
-        value = x[:, j, None]
-        gap = np.maximum(low[:, j] - value, value - high[:, j])
-        np.maximum(gap, 0, out=gap)
-        out += np.square(gap, out=gap)
+    """Squared distance of each box, given by its least and greatest values, to each row; a box's distances lie together."""
+    out = np.empty((len(low), len(x)))
+    columns = np.ascontiguousarray(x.T)
+    gap = np.empty_like(columns)
+    for i in range(len(low)):
+        np.maximum(columns, low[i, :, None], out=gap)
+        np.minimum(gap, high[i, :, None], out=gap)
+        np.subtract(columns, gap, out=gap)
+        np.einsum("ji,ji->i", gap, gap, out=out[i])
     return out
 
 
@@ -101,7 +103,7 @@ class _Fitted:
         for rows, center in zip(self.leaves, self.centers):
             t = self.x[rows] - center
             norms = np.einsum("ij,ij->i", t, t)
-            self.factors.append(np.vstack([-2 * t.T, norms]).astype(np.float32))
+            self.factors.append(np.column_stack([-2 * t, norms]).astype(np.float32))
             self.radii.append(math.sqrt(norms.max()))
 
     def nearest(self, query_ids, query_x, bounds=None) -> pd.DataFrame:
@@ -122,40 +124,47 @@ class _Fitted:
         best = np.repeat(np.square(bounds + 10.0 ** -DIST_DECIMALS)[:, None], self.k, axis=1)  # squared, never too small
         limit = best[:, 0].copy()
         gaps = _gaps(x, self.low, self.high) * (1 - _SLACK) - _SLACK ** 2
-        own = gaps.argmin(axis=1)
+        own = gaps.argmin(axis=0)
         error = 2 * (x.shape[1] + 8) * np.finfo(np.float32).eps
         kept, pairs = [], 0
         # All products go to the same memory, which saves taking new pages for each.
-        moved = np.ones((len(x), x.shape[1] + 1), np.float32)
+        near, moved = np.empty(x.shape), np.ones((len(x), x.shape[1] + 1), np.float32)
         room = np.empty(len(x) * max(map(len, self.leaves)), np.float32)
         # The nearest leaf comes first, since its distances rule out most others.
         for leaf, at_home in [(i, True) for i in range(len(self.leaves))] + [(i, False) for i in range(len(self.leaves))]:
-            rows = np.nonzero((gaps[:, leaf] <= limit) & ((own == leaf) == at_home))[0]
+            rows = np.nonzero((gaps[leaf] <= limit) & ((own == leaf) == at_home))[0]
             if not len(rows):
                 continue
-            q = x[rows] - self.centers[leaf]
+            q = np.take(x, rows, axis=0, out=near[:len(rows)], mode="clip")
+            q -= self.centers[leaf]
             norms = np.einsum("ij,ij->i", q, q)
             reach = np.sqrt(norms) + self.radii[leaf]
             slack = error * reach ** 2 + 4 * 10.0 ** -DIST_DECIMALS * reach + 10.0 ** (-2 * DIST_DECIMALS)
             moved[:len(q), :-1] = q
-            size = len(self.leaves[leaf])
-            about = np.matmul(moved[:len(q)], self.factors[leaf], out=room[:len(q) * size].reshape(len(q), size))
+            shape = len(self.leaves[leaf]), len(q)
+            about = np.matmul(self.factors[leaf], moved[:len(q)].T, out=room[:shape[0] * shape[1]].reshape(shape))
             most = limit[rows] - norms + slack
+            if at_home and len(about) > self.k:  # a query without a bound would find the whole leaf
+                most = np.minimum(most, np.partition(about, self.k - 1, axis=0)[self.k - 1] + 2 * slack)
             most = np.nextafter(most.astype(np.float32), np.float32(np.inf))  # compared in single precision, never too small
-            hit = np.nonzero(about.min(axis=1) <= most)[0]
+            hit = np.nonzero(about.min(axis=0) <= most)[0]
             if not len(hit):
                 continue
-            about, rows = about[hit], rows[hit]
-            i, j = np.nonzero(about <= most[hit, None])
-            square = about[i, j].astype(np.float64)
-            kept.append((rows[i], self.leaves[leaf][j], square + (norms - slack)[hit][i]))
+            about = np.take(about, hit, axis=1)
+            j, i = np.divmod(np.flatnonzero(about <= most[hit]), len(hit))
+            order = np.argsort(i, kind="stable")
+            i, j = i[order], j[order]
+            square = about[j, i].astype(np.float64)
+            kept.append((rows[hit[i]], self.leaves[leaf][j], square + (norms - slack)[hit[i]]))
             # Only what was found can lower a bound, so the rest of the leaf is not sorted.
-            place = np.arange(len(i)) - np.searchsorted(i, i)
-            nearer = np.full((len(rows), self.k + place.max() + 1), np.inf)
-            nearer[:, :self.k] = best[rows]
-            nearer[i, self.k + place] = square + (norms + slack)[hit][i]
-            best[rows] = np.partition(nearer, self.k - 1, axis=1)[:, :self.k]
-            limit[rows] = best[rows].max(axis=1)
+            found, count = rows[hit], np.bincount(i)
+            place = np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)
+            nearer = np.full((len(found), self.k + count.max()), np.inf)
+            nearer[:, :self.k] = best[found]
+            nearer[i, self.k + place] = square + (norms + slack)[hit[i]]
+            nearer.partition(self.k - 1, axis=1)
+            best[found] = nearer[:, :self.k]
+            limit[found] = nearer[:, self.k - 1]
             pairs += len(i)
             if pairs > _PAIRS:
                 kept = [self._measured(x, kept, limit)]
@@ -261,7 +270,7 @@ def _search_cells(train: DataFrame, query: DataFrame, k: int, n_train: int, trai
             for start in range(0, len(batch), _CHUNK):
                 part = batch.iloc[start:start + _CHUNK]
                 bound = part["bound"].fillna(np.inf).to_numpy(np.float64)
-                gaps = np.sqrt(_gaps(_matrix(part["qx"]), low, high))
+                gaps = np.sqrt(_gaps(_matrix(part["qx"]), low, high).T)
                 near = gaps * (1 - _SLACK) - _SLACK <= bound[:, None]
                 row, cell = np.nonzero(near & (filled != part["cell"].to_numpy()[:, None]))
                 yield pd.DataFrame({"qid": part["qid"].to_numpy()[row], "qx": part["qx"].to_numpy()[row],

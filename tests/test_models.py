@@ -98,6 +98,17 @@ def test_search_costs_less_than_measuring_every_pair():
     assert taken < every_pair / 3
 
 
+def test_queries_without_a_bound_measure_few_rows(monkeypatch):
+    rng = np.random.default_rng(4)
+    rows, asked = rng.normal(size=(6_000, 8)), rng.normal(size=(300, 8))
+    kept, measured = [], K._Fitted._measured
+    monkeypatch.setattr(K._Fitted, "_measured", lambda self, x, pairs, limit: kept.extend(len(p[0]) for p in pairs) or measured(self, x, pairs, limit))
+    got = K._Fitted(np.arange(len(rows)), rows, np.zeros(len(rows), int), 5).nearest(np.arange(len(asked)), asked)
+    plain = np.sqrt(((rows - asked[:, None]) ** 2).sum(axis=2))
+    assert (got["tid"].to_numpy().reshape(-1, 5) == np.argsort(plain, axis=1)[:, :5]).all()
+    assert sum(kept) < 60 * len(asked)  # not the whole leaf that a query starts from
+
+
 def test_votes(points):
     tr, q, lab, train, query = points
     nb = K.knn_join(train, query, 7, label="code")
