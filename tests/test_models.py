@@ -2,6 +2,8 @@
 and FedAvg against NumPy."""
 
 import time
+import weakref
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import knn as K
 from cohortlab.operators.fedavg import fedavg
 from cohortlab.operators.mlp import (
-    NetSpec, adam_update, fit_network, flatten, init_network, loss_and_grads, training_table, unflatten,
+    NetSpec, _group_fn, adam_update, fit_network, flatten, init_network, loss_and_grads, training_table, unflatten,
 )
 from cohortlab.operators.pca import fit_pca
 
@@ -206,6 +208,22 @@ def test_spark_training_equals_serial_loop(spark, shards):
     assert res.history[-1]["train_loss"] < res.history[0]["train_loss"]
 
 
+def test_a_group_lets_go_of_the_rows_it_has_read():
+    spec = NetSpec([2, 3, 1], "logit")
+    held = []
+
+    def batches():
+        for i in range(6):
+            rows = pd.DataFrame({"role": "train", "grp": "a#0", "key": range(10), "features": [np.ones(2)] * 10, "label": 1.0, "client_rows": 60, "order": range(10)})
+            held.append(weakref.ref(rows))
+            yield rows
+            del rows
+            assert sum(r() is not None for r in held) <= 3
+
+    run = _group_fn(spec, SimpleNamespace(value={"params": flatten(init_network(spec.sizes))}))
+    assert next(run(batches()))["n"].tolist() == [60]
+
+
 def test_training_rows_are_bounded_per_client(spark):
     df = spark.range(3000).select("id", F.when(F.col("id") < 100, "small").otherwise("large").alias("client"), F.array(F.lit(1.0)).alias("x"), F.lit(1).alias("y"))
     rows = {r["grp"]: r["count"] for r in training_table(df, "id", "x", "y", group="client", fit_rows=500).groupBy("grp").count().collect()}
