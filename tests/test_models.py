@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import knn as K
 from cohortlab.operators.fedavg import fedavg
 from cohortlab.operators.mlp import (
-    NetSpec, _group_fn, adam_update, fit_network, flatten, init_network, loss_and_grads, training_table, unflatten,
+    NetSpec, _group_fn, adam_update, epoch_results, eval_table, fit_network, flatten, init_network, keep_groups, loss_and_grads, training_table, unflatten,
 )
 from cohortlab.operators.pca import fit_pca
 
@@ -208,6 +208,35 @@ def test_spark_training_equals_serial_loop(spark, shards):
     assert res.history[-1]["train_loss"] < res.history[0]["train_loss"]
 
 
+def _epoch_job(spark):
+    df = spark.range(900).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS client", "array(id / 900D, 1D) AS x", "id % 2 AS y")
+    table = keep_groups(training_table(df, "id", "x", "y", group="client").unionByName(eval_table(df, "test", "id", "x", "y")))
+    spec = NetSpec([2, 3, 1], "logit")
+    return epoch_results(table, spec, flatten(init_network(spec.sizes)), None, 1, 1, 2)[0]
+
+
+def test_epochs_move_no_rows(spark):
+    job = _epoch_job(spark)
+    assert len(job.collect()) > 2
+    assert "Exchange" not in job._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
+def test_groups_train_alike_in_batches_of_any_size(spark):
+    def results():
+        return {(r["role"], r["grp"]): (r["n"], r["loss_sum"], *(r["params"] or [])) for r in _epoch_job(spark).collect()}
+
+    whole = results()
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        parts = results()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert whole.keys() == parts.keys()
+    for group, figures in whole.items():
+        assert parts[group] == pytest.approx(figures, rel=1e-9)
+
+
 def test_a_group_lets_go_of_the_rows_it_has_read():
     spec = NetSpec([2, 3, 1], "logit")
     held = []
