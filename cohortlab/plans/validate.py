@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.text import MISSING_TOKENS, NUMBER_RE, coerce_numeric, strip_text
 from cohortlab.operators.columns import q
-from cohortlab.plans.clean import CLINICAL, repair_expressions
+from cohortlab.plans.clean import CLINICAL, clamp_flags, repair_expressions
 from cohortlab.operators.columns import normalize_names
 
 RULES = ("patient_id", "center", "gender", "age", "weight", "outcome", "flag_range", "unparsable")
@@ -36,12 +36,12 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     raw_flags = {
         c: coerce_numeric(q(c), types[c]) for c in ("Tobacco", "Alcohol") if c in norm.columns
     }
-    checks = norm.select(
+    checks = clamp_flags(norm.select(
         *repair_expressions(norm, CLINICAL),
         *[v.alias(f"_raw_{c}") for c, v in raw_flags.items()],
         (_unparsable(norm, "Age") | _unparsable(norm, "Weight") | _unparsable(norm, "Tobacco")
          | _unparsable(norm, "Alcohol")).alias("_unparsable"),
-    )
+    ), CLINICAL)
     flag_range = F.lit(False)
     for c in raw_flags:
         v = F.col(f"_raw_{c}")

@@ -17,6 +17,7 @@ from cohortlab.functions.text import (
     title_case,
 )
 from cohortlab.operators.columns import empty_columns, normalize_names, normalized_names
+from cohortlab.plans.clean import CLINICAL, repair_rows
 
 ODD_TEXT = [
     "center-5", "CENTER-5 ", "\tCenter-5", "center-a", "o'neil", " male", "FEMALE", "f", "?", "unknown",
@@ -73,6 +74,14 @@ def test_coerce_numeric_decimal_only(spark):
     assert got == exp
 
 
+def test_repair_parses_each_cell_once(spark):
+    df = spark.createDataFrame([("p", " 3\u0085"), ("q", "0.5"), ("r", "-2\n"), ("s", "x")], "PatientID string, Outcome string")
+    fixed = repair_rows(df, CLINICAL)
+    assert [r.Outcome for r in fixed.orderBy("PatientID").collect()] == [1.0, 0.5, 0.0, None]
+    plan = fixed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # as it stands, and trimmed
+
+
 def test_coerce_numeric_numeric_input_nan_to_null(spark):
     got = _one(spark, [1.5, float("nan"), None], lambda c: coerce_numeric(c, "double"), "double")
     assert got == [1.5, None, None]
