Rank features once for their correlations in select_features

Symptom: select_features joined every imaging value with its rank and grouped the ranks by patient twice, and read the grouped rows again for each pass of the correlation.
Evidence: over tables of 0.10 GB on 3 executors with 2 cores, the row check and the correlation after it each ran the same join of 12.8 million rows, 48 to 54 CPU seconds and 307 MB of shuffle a time.
Fix: the ranks by patient are written as a checkpoint before anything reads them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3013 -> 2032 s, shuffle 11.25 -> 7.07 GB, spill 0.01 -> 0.00 GB, read 10.00 -> 10.00 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 973 -> 403 MB; at 6 GB of input CPU 13734 -> 7186 s, shuffle 67.48 -> 40.17 GB, spill 2.88 -> 0.00 GB, read 94.71 -> 94.71 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 1506 -> 621 MB; with hot keys, at 1 GB of input CPU 3035 -> 1864 s, shuffle 11.29 -> 7.09 GB, spill 0.01 -> 0.00 GB, read 11.33 -> 11.33 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1007 -> 403 MB.

@@ -41,7 +41,8 @@ def rank_features(df: DataFrame, features: list[str], label: str, key: str) -> t
     places = ranked.select(F.col("feature"), F.col("s").alias("value"), (F.col("pos_below") + F.col("neg_below") + (F.col("pos") + F.col("neg") + 1) / 2).alias("place"))
     by_key = long.join(places, ["feature", "value"]).groupBy("_key").agg(*[F.max(F.when(F.col("feature") == i, F.col("place"))).alias(f"f{i}") for i in range(len(features))])
     names = [f"f{i}" for i in range(len(features))]
-    vectors = VectorAssembler(inputCols=names, outputCol="places", handleInvalid="skip").transform(by_key).select("places")
+    # The correlation reads its input several times, each time with the join and the grouping behind it.
+    vectors = cut_lineage(VectorAssembler(inputCols=names, outputCol="places", handleInvalid="skip").transform(by_key).select("places"), "feature_places")
     if vectors.limit(2).count() < 2:
         return aucs, {(a, b): 0.0 for a in features for b in features}
     table = Correlation.corr(vectors, "places").first()[0].toArray()

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.stat import Correlation
 
 from cohortlab.jobs import features as feature_jobs
 from cohortlab.jobs import joining
@@ -44,6 +45,20 @@ def test_feature_ranks_equal_pandas(spark):
     assert chosen == {"bent": (1, True, None), "good": (2, False, "bent"), "ties": (3, True, None), "constant": (4, True, None)}
 
 
+def test_correlations_read_finished_ranks(spark, monkeypatch):
+    read, correlate = [], Correlation.corr
+    monkeypatch.setattr(Correlation, "corr", lambda vectors, column: read.append(vectors) or correlate(vectors, column))
+    # made up: a row without a label, one without a value of ``a`` and one without a key
+    rows = [(1, 0, 1.0, 2.0), (2, 1, 3.0, 1.0), (3, 1, 3.0, 5.0), (4, None, 9.0, 9.0), (5, 0, None, 4.0), (None, 1, 2.0, 3.0)]
+    aucs, correlation = rank_features(spark.createDataFrame(rows, "id int, y int, a double, b double"), ["a", "b"], "y", "id")
+    assert aucs == {"a": 1.0, "b": 0.5}
+    assert correlation["a", "b"] == pytest.approx(np.corrcoef([1, 3.5, 3.5, 2], [2, 1, 5, 3])[0, 1])
+    plan = read[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    _, alone = rank_features(spark.createDataFrame(rows[:1], "id int, y int, a double, b double"), ["a", "b"], "y", "id")
+    assert set(alone.values()) == {0.0} and len(read) == 1
+
+
 def test_harmonized_centers_share_level_and_spread(spark):
     draw = np.random.default_rng(9)
     table = pd.DataFrame({"center": draw.choice(["a", "b", "c"], 200), "y": draw.integers(0, 2, 200)})
