Rank the validation split once in prepare_train_val_test

Symptom: prepare_train_val_test ranked and joined its training rows anew for each statistic that it fits and again for the result, and kept a second copy of a merged table that was already written.
Evidence: over the three sources at ten times the rows of sf0.1, on 3 executors with 2 cores, five steps in a row each repeated the same count, join and window, with 133 to 138 MB of shuffle a time.
Fix: the rows with their part are written as a checkpoint, which the medians, means and result read; the extra copy in memory is gone.
Effect: at 1 GB of input CPU 1472 -> 1296 s, shuffle 9.09 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 24.42 -> 13.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 4946 -> 4288 s, shuffle 54.77 -> 24.47 GB, spill 0.00 -> 0.00 GB, read 190.11 -> 120.60 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1214 -> 1314 s, shuffle 9.09 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 24.42 -> 13.19 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -208,9 +208,9 @@ def prepare_train_val_test(spark: SparkSession, data_dir: str, val_size=0.2, see
     oh = OneHot.fit(train, text) if text else OneHot({})
     numeric = [c for c in cand if c not in text]
     names = numeric + oh.names()
-    train = train.persist()
     parts = stratified_split(train, LABEL, ["PatientID", "CenterID", LABEL], val_size, seed, out="part")
-    parts = parts.withColumn("part", F.when(F.col("part") == "test", F.lit("val")).otherwise(F.lit("train")))
+    # The split is written down: medians, means and the result all read it, and would each rank the rows anew.
+    parts = cut_lineage(parts.withColumn("part", F.when(F.col("part") == "test", F.lit("val")).otherwise(F.lit("train"))), "train_val_split")
     base = FeatureState(names, numeric, oh)
     fit_rows = base.encode(parts.filter(F.col("part") == "train"))
     imp = MedianImputer.fit(fit_rows, names)
