Count feature values once before select_features ranks them

Symptom: select_features exploded its imaging values into rows and counted them three times: for the bucket limits, for the sums of each bucket and for the ranks.
Evidence: over tables of 0.10 GB on 3 executors with 2 cores, these passes took 87 CPU seconds and 358 MB of shuffle for the same 4.3 million counts.
Fix: label_counts can write its counts as a checkpoint before anything reads them, and select_features asks for that. Other callers count as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3013 -> 2032 s, shuffle 11.25 -> 7.07 GB, spill 0.01 -> 0.00 GB, read 10.00 -> 10.00 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 973 -> 403 MB; at 6 GB of input CPU 13734 -> 7186 s, shuffle 67.48 -> 40.17 GB, spill 2.88 -> 0.00 GB, read 94.71 -> 94.71 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 1506 -> 621 MB; with hot keys, at 1 GB of input CPU 3035 -> 1864 s, shuffle 11.29 -> 7.09 GB, spill 0.01 -> 0.00 GB, read 11.33 -> 11.33 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1007 -> 403 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.columns import q, valid_number
 from cohortlab.operators.quantiles import approx_quantiles
+from cohortlab.session import cut_lineage
 
 #: distinct scores that one window partition ranks, about
 BUCKET_SCORES = 100_000
@@ -31,14 +32,15 @@ def with_score_bucket(per_score: DataFrame, score: str, buckets: int, out: str =
     return b.transform(per_score).withColumn(out, F.col(out).cast("int"))
 
 
-def label_counts(df: DataFrame, label: str, score: str, group_cols: list[str], buckets: int | None = None) -> DataFrame:
+def label_counts(df: DataFrame, label: str, score: str, group_cols: list[str], buckets: int | None = None, written: bool = False) -> DataFrame:
     """One row per group and distinct score ``s``: its bucket ``b``, and the rows with label 1 (``pos``) and 0 (``neg``).
 
-    Rows with a null label or a null or NaN score are left out.
+    Rows with a null label or a null or NaN score are left out. With ``written`` the counts become a checkpoint before
+    anything reads them. That pays where counting anew costs more than reading them, as it does for rows exploded from columns.
     """
     rows = df.select(*group_cols, valid_number(df, score).alias("s"), q(label).alias("y")).where("s IS NOT NULL AND y IS NOT NULL")
     counts = rows.groupBy(*group_cols, "s").agg(F.count(F.when(F.col("y") == 1, 1)).alias("pos"), F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
-    return with_score_bucket(counts, "s", buckets or bucket_count(df))
+    return with_score_bucket(cut_lineage(counts, "label_counts") if written else counts, "s", buckets or bucket_count(df))
 
 
 def labels_below(counts: DataFrame, group_cols: list[str]) -> DataFrame:

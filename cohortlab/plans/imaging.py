@@ -33,7 +33,7 @@ def rank_features(df: DataFrame, features: list[str], label: str, key: str) -> t
     """
     cells = F.array(*[F.struct(F.lit(i).alias("feature"), q(c).cast("double").alias("value")) for i, c in enumerate(features)])
     long = df.select(q(key).alias("_key"), q(label).alias("_label"), F.explode(cells).alias("c")).select("_key", "_label", "c.*")
-    ranked = cut_lineage(labels_below(label_counts(long, "_label", "value", ["feature"]), ["feature"]), "feature_ranks")
+    ranked = cut_lineage(labels_below(label_counts(long, "_label", "value", ["feature"], written=True), ["feature"]), "feature_ranks")
     sums = ranked.groupBy("feature").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)).alias("area"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     aucs = dict.fromkeys(features) | {features[r["feature"]]: r["area"] / r["p"] / r["n"] for r in sums.collect() if r["p"] and r["n"]}

@@ -7,6 +7,8 @@ from pyspark.ml.stat import Correlation
 
 from cohortlab.jobs import features as feature_jobs
 from cohortlab.jobs import joining
+from cohortlab.operators.ranking import labels_below
+from cohortlab.plans import imaging
 from cohortlab.plans.imaging import choose_features, harmonize, rank_features
 from cohortlab.plans.repeats import agreement, first_two
 
@@ -59,6 +61,16 @@ def test_correlations_read_finished_ranks(spark, monkeypatch):
     assert set(alone.values()) == {0.0} and len(read) == 1
 
 
+def test_values_are_counted_once_before_they_are_ranked(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(imaging, "labels_below", lambda counts, groups: ranked.append(counts) or labels_below(counts, groups))
+    # made up: repeats, a gap, a NaN and a row without a label
+    rows = [(1, 0, 1.0), (2, 1, 1.0), (3, 1, 2.0), (4, 0, None), (5, 1, float("nan")), (6, None, 2.0)]
+    rank_features(spark.createDataFrame(rows, "id int, y int, a double"), ["a"], "y", "id")
+    assert sorted((r.s, r.pos, r.neg) for r in ranked[0].collect()) == [(1.0, 1, 1), (2.0, 1, 0)]
+    assert "Aggregate" not in ranked[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_harmonized_centers_share_level_and_spread(spark):
     draw = np.random.default_rng(9)
     table = pd.DataFrame({"center": draw.choice(["a", "b", "c"], 200), "y": draw.integers(0, 2, 200)})
