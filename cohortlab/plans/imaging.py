Bring a patient's ranks together before select_features groups them

Symptom: select_features grouped ranks by patient where the join had left them, so each task held a wide row for almost every patient, the more the larger the table.
Evidence: over tables of 0.10 GB on 3 executors with 2 cores, that stage had the highest task memory of the query, 226 MB, and merged few of its rows.
Fix: ranks are dealt out by patient as narrow rows first, and grouped after that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3013 -> 2032 s, shuffle 11.25 -> 7.07 GB, spill 0.01 -> 0.00 GB, read 10.00 -> 10.00 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 973 -> 403 MB; at 6 GB of input CPU 13734 -> 7186 s, shuffle 67.48 -> 40.17 GB, spill 2.88 -> 0.00 GB, read 94.71 -> 94.71 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 1506 -> 621 MB; with hot keys, at 1 GB of input CPU 3035 -> 1864 s, shuffle 11.29 -> 7.09 GB, spill 0.01 -> 0.00 GB, read 11.33 -> 11.33 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1007 -> 403 MB.

@@ -39,7 +39,9 @@ def rank_features(df: DataFrame, features: list[str], label: str, key: str) -> t
     aucs = dict.fromkeys(features) | {features[r["feature"]]: r["area"] / r["p"] / r["n"] for r in sums.collect() if r["p"] and r["n"]}
 
     places = ranked.select(F.col("feature"), F.col("s").alias("value"), (F.col("pos_below") + F.col("neg_below") + (F.col("pos") + F.col("neg") + 1) / 2).alias("place"))
-    by_key = long.join(places, ["feature", "value"]).groupBy("_key").agg(*[F.max(F.when(F.col("feature") == i, F.col("place"))).alias(f"f{i}") for i in range(len(features))])
+    # A key's ranks are brought together first: grouped where the join leaves them, each task would hold a wide row for almost every key.
+    placed = long.join(places, ["feature", "value"]).select("_key", "feature", "place").repartition("_key")
+    by_key = placed.groupBy("_key").agg(*[F.max(F.when(F.col("feature") == i, F.col("place"))).alias(f"f{i}") for i in range(len(features))])
     names = [f"f{i}" for i in range(len(features))]
     # The correlation reads its input several times, each time with the join and the grouping behind it.
     vectors = cut_lineage(VectorAssembler(inputCols=names, outputCol="places", handleInvalid="skip").transform(by_key).select("places"), "feature_places")

@@ -71,6 +71,14 @@ def test_values_are_counted_once_before_they_are_ranked(spark, monkeypatch):
     assert "Aggregate" not in ranked[0]._jdf.queryExecution().executedPlan().toString()
 
 
+def test_ranks_meet_by_key_before_they_are_grouped(spark, monkeypatch):
+    plans, write = {}, imaging.cut_lineage
+    monkeypatch.setattr(imaging, "cut_lineage", lambda df, label: plans.update({label: df._jdf.queryExecution().executedPlan().toString()}) or write(df, label))
+    rank_features(spark.createDataFrame([(i, i % 2, float(i)) for i in range(9)], "id int, y int, a double"), ["a"], "y", "id")
+    above = plans["feature_places"].split(" Exchange ")[0]
+    assert above.count("Aggregate(keys=[_key") == 2
+
+
 def test_harmonized_centers_share_level_and_spread(spark):
     draw = np.random.default_rng(9)
     table = pd.DataFrame({"center": draw.choice(["a", "b", "c"], 200), "y": draw.integers(0, 2, 200)})
